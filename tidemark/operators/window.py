@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 
 _GOLD = "__gold__"
 
+# Pass as ``start`` to load with no lower bound without probing gold (a full
+# reload or the recovery of an interrupted first load).
+UNBOUNDED = "unbounded"
+
 
 def high_water_mark(target: DataFrame, date_col: str = "report_date") -> DataFrame:
     """``DataFrame[start_date]``: the latest date in ``target``; NULL when empty."""
@@ -81,8 +85,11 @@ def load_window(
     maps source names to frames whose ``date_col`` is already a date.  Explicit
     ``start``/``end`` override the probes independently.
     """
+    start_fixed = start is not None
+    if start == UNBOUNDED:
+        start = None
     probes = []
-    if start is None and target is not None:
+    if not start_fixed and target is not None:
         probes.append(
             target.agg(F.max(F.col(target_date_col or date_col)).cast("date").alias("max_date")).select(
                 F.lit(_GOLD).alias("source"), "max_date"
@@ -97,7 +104,7 @@ def load_window(
         for p in probes[1:]:
             probe = probe.unionByName(p)
         is_gold = F.col("source") == F.lit(_GOLD)
-        start_col = _date_lit(start) if start is not None else F.max(F.when(is_gold, F.col("max_date")))
+        start_col = _date_lit(start) if start_fixed else F.max(F.when(is_gold, F.col("max_date")))
         end_col = _date_lit(end) if end is not None else _end_from_maxima(F.col("max_date"), ~is_gold)
         row = probe.agg(start_col.cast("date").alias("start_date"), end_col.cast("date").alias("end_date"))
     return row.withColumn("should_load", should_load(F.col("start_date"), F.col("end_date")))

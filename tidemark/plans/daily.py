@@ -163,8 +163,11 @@ def backfill_line_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_line_load(spark: SparkSession, data_dir: str, warehouse: Warehouse,
-                      start: str | None, end: str) -> DataFrame:
-    """Rerun a line load over the same explicit window after an interruption; returns gold."""
+                      start: str, end: str) -> DataFrame:
+    """Rerun a line load over the same explicit window after an interruption; returns gold.
+
+    ``start`` is the window's explicit start (``UNBOUNDED`` for a first load).
+    """
     incremental_load(spark, LINE_JOB, SourceTables(spark, data_dir), warehouse, start=start, end=end)
     return warehouse.read_or_empty(spark, LINE_TABLE)
 
@@ -216,3 +219,146 @@ def overwrite_active_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_status(spark: SparkSession, statuses) -> DataFrame:
     return status_frame(spark, statuses)
+
+
+# ------------------------------------------------------------ window probes
+def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The start bound of the next load: the latest date in the loaded line table."""
+    from tidemark.operators.window import high_water_mark as mark
+
+    return mark(loaded_line_table(spark, data_dir))
+
+
+def source_max_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest report date of each source of the line and SKU loads (product dates parsed)."""
+    from tidemark.operators.window import source_max_dates as maxima
+    from tidemark.plans.loads import delivery_sources, product_sources
+
+    t = SourceTables(spark, data_dir)
+    d, p = delivery_sources(t), product_sources(t)
+    return maxima({n: d.get(n, p.get(n)) for n in
+                   ("engagement_metrics", "conversion_metrics", "product_metrics", "campaign_data")})
+
+
+def common_end_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exclusive end of the line load: one day after the slowest source's latest date."""
+    from tidemark.operators.window import common_end_date as end, source_max_dates as maxima
+    from tidemark.plans.loads import delivery_sources
+
+    return end(maxima(delivery_sources(SourceTables(spark, data_dir))))
+
+
+def load_window_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line load's window under automatic bounds and backfill overrides, gold marked at 2026-12-20."""
+    from tidemark.plans.loads import delivery_sources
+
+    tables = SourceTables(spark, data_dir)
+    wh = fresh_warehouse(spark, "window")
+    incremental_load(spark, LINE_JOB, tables, wh, end=MARK_DATE + _dt.timedelta(days=1))
+    gold = wh.read(spark, LINE_TABLE)
+    sources = delivery_sources(tables)
+    scenarios = [
+        ("auto", gold, None, None),
+        ("end_override", gold, None, _dt.date(2026, 12, 25)),
+        ("start_override", gold, _dt.date(2026, 12, 29), None),
+        ("empty_gold", None, None, None),
+    ]
+    frames = [load_window(spark, g, sources, start=s, end=e).select(F.lit(n).alias("scenario"), "*")
+              for n, g, s, e in scenarios]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def filter_engagement_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every engagement row dated strictly inside (2026-12-20, 2026-12-30)."""
+    return filter_window(SourceTables(spark, data_dir).engagement, "report_date", MARK_DATE, _dt.date(2026, 12, 30))
+
+
+def preview_line_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 10 rows of the loaded line table by date, then line."""
+    from tidemark.operators.report import preview
+
+    return preview(loaded_line_table(spark, data_dir), 10, ["report_date", "line_id"])
+
+
+def export_line_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the loaded line table as header-bearing CSV files and read the folder back."""
+    from tidemark.sources.sinks import export_table, read_export
+
+    line = loaded_line_table(spark, data_dir)
+    path = f"{fresh_warehouse(spark, 'export').root}/export/line"
+    export_table(line, path)
+    return read_export(spark, path, LINE_TABLE.schema)
+
+
+def build_campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite the second platform's summary table (spend per feed and fiscal month); read it back."""
+    from tidemark.plans.reporting import fiscal_campaign_summary
+
+    path = fresh_warehouse(spark, "summary").gold("campaign_summary")
+    overwrite_table(fiscal_campaign_summary(spark, data_dir), path)
+    return read_table(spark, path)
+
+
+# A configured query text, as a job configuration would carry it: the line
+# batch over a window, with table names and dates bound, never spliced in.
+CONFIGURED_LINE_BATCH_SQL = """
+WITH e AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY report_date, line_id, creative_id, age_band, gender, device_type
+            ORDER BY loaded_at DESC) AS version_rank
+        FROM IDENTIFIER(:engagement)
+        WHERE report_date > :start_date AND report_date < :end_date)
+    WHERE version_rank = 1
+),
+c AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY report_date, line_id, creative_id, age_band, gender, device_type
+            ORDER BY loaded_at DESC) AS version_rank
+        FROM IDENTIFIER(:conversion)
+        WHERE report_date > :start_date AND report_date < :end_date)
+    WHERE version_rank = 1
+),
+m AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY report_date, line_id ORDER BY loaded_at DESC) AS version_rank
+        FROM IDENTIFIER(:campaign)
+        WHERE report_date > :start_date AND report_date < :end_date)
+    WHERE version_rank = 1
+),
+f AS (
+    SELECT report_date, line_id, impressions, clicks, CAST(spend AS DECIMAL(38,6)) AS spend,
+           CAST(NULL AS BIGINT) AS conversions, CAST(NULL AS DECIMAL(38,6)) AS revenue FROM e
+    UNION ALL
+    SELECT report_date, line_id, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), CAST(NULL AS DECIMAL(38,6)),
+           conversions, CAST(revenue AS DECIMAL(38,6)) FROM c
+),
+a AS (
+    SELECT report_date, line_id,
+           CAST(COALESCE(SUM(impressions), 0) AS BIGINT) AS impressions,
+           CAST(COALESCE(SUM(clicks), 0) AS BIGINT) AS clicks,
+           CAST(COALESCE(SUM(spend), 0) AS DECIMAL(38,6)) AS spend,
+           CAST(COALESCE(SUM(conversions), 0) AS BIGINT) AS conversions,
+           CAST(COALESCE(SUM(revenue), 0) AS DECIMAL(38,6)) AS revenue
+    FROM f GROUP BY report_date, line_id
+)
+SELECT a.report_date, a.line_id, m.campaign_id, m.line_name,
+       a.impressions, a.clicks, a.spend, a.conversions, a.revenue
+FROM a LEFT JOIN m ON a.report_date = m.report_date AND a.line_id = m.line_id
+"""
+
+
+def parameterized_line_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured line-batch query text run over (2026-12-20, 2026-12-30) with bound parameters."""
+    from tidemark.sources.parameterized import parameterized_query
+
+    t = SourceTables(spark, data_dir)
+    return parameterized_query(
+        spark, CONFIGURED_LINE_BATCH_SQL,
+        {"engagement": t.engagement, "conversion": t.conversion, "campaign": t.campaign},
+        {"start_date": MARK_DATE, "end_date": _dt.date(2026, 12, 30)},
+    )

@@ -44,7 +44,7 @@ from tidemark.operators.marts import (
     sku_performance,
 )
 from tidemark.operators.upsert import require_unique_keys, upsert
-from tidemark.operators.window import filter_window, load_window, window_condition
+from tidemark.operators.window import UNBOUNDED, filter_window, load_window, window_condition
 from tidemark.sources.sinks import commit_partitions, overwrite_table, read_table, write_staging
 from tidemark.sources.tables import CAMPAIGN, CONVERSION, ENGAGEMENT, PRODUCT, SourceTables
 from tidemark.functions.casts import cast_rejects
@@ -241,11 +241,16 @@ def incremental_load(
     start: str | _dt.date | None = None,
     end: str | _dt.date | None = None,
 ) -> dict:
-    """Run one table's load; returns its status (job, status, start_date, end_date, rows)."""
+    """Run one table's load; returns its status (job, status, start_date, end_date, rows).
+
+    ``start``/``end`` override the probed bounds (``yyyy-MM-dd`` text or
+    dates); ``start=UNBOUNDED`` loads with no lower bound without probing gold.
+    """
     table = job.table
     gold_path = warehouse.gold(table)
     gold = read_table(spark, gold_path, table.schema)
-    w = load_window(spark, gold, job.probes(tables), start=to_date_value(start), end=to_date_value(end)).first()
+    start = start if start == UNBOUNDED else to_date_value(start)
+    w = load_window(spark, gold, job.probes(tables), start=start, end=to_date_value(end)).first()
     status = {"job": job.name, "start_date": w.start_date, "end_date": w.end_date}
     if not w.should_load:
         return {**status, "status": "skipped", "rows": 0}
