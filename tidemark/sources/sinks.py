@@ -109,16 +109,26 @@ def write_staging(df: DataFrame, path: str, load_id: int | None = None) -> tuple
 
 
 # ------------------------------------------------------- partition commits
+# Options for writes into a folder no reader sees until it is swapped in: the
+# v2 output committer moves task files into place at task commit (one rename
+# less per file), and no success marker is needed.
+PENDING_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
+
 def commit_partitions(
     df: DataFrame, table_path: str, partition_col: str, run_id: str | None = None
 ) -> list[str]:
     """Replace whole partitions of a table with ``df``'s rows.
 
     ``df`` holds the complete new contents of every partition it touches.  It
-    is written to ``<table>/_pending/<run>`` first; then each touched
-    partition folder is swapped in, the old one moved to
-    ``<table>/_replaced/<run>``.  Untouched partitions are not read or
-    written.  Returns the partition folder names that were replaced.
+    is written to a pending folder first; then each touched partition folder
+    is swapped in, the old one moved to ``<table>/_replaced/<run>``.
+    Untouched partitions are not read or written.  When the table does not
+    exist yet, the whole pending folder becomes the table with one rename.
+    Returns the partition folder names that were written.
 
     The data is rebalanced on the partition column before writing so each
     partition gets a few well-sized files; adaptive execution splits a
@@ -126,14 +136,19 @@ def commit_partitions(
     """
     spark = df.sparkSession
     run_id = run_id or uuid.uuid4().hex[:12]
-    pending = f"{table_path}/{PENDING}/{run_id}"
+    first_write = not path_exists(spark, table_path)
+    pending = f"{table_path.rstrip('/')}.__pending-{run_id}" if first_write else f"{table_path}/{PENDING}/{run_id}"
     (
         df.hint("rebalance", partition_col)
         .write.mode("errorifexists")
+        .options(**PENDING_WRITE_OPTIONS)
         .partitionBy(partition_col)
         .parquet(pending)
     )
     touched = sorted(d for d in _list_dirs(spark, pending) if d.startswith(f"{partition_col}="))
+    if first_write:
+        _rename(spark, pending, table_path)
+        return touched
     replaced_root = f"{table_path}/{REPLACED}/{run_id}"
     for part in touched:
         live = f"{table_path}/{part}"
@@ -157,7 +172,7 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", options: dict
     run_id = uuid.uuid4().hex[:12]
     staged = f"{path.rstrip('/')}.__next-{run_id}"
     out = df.coalesce(coalesce_to) if coalesce_to else df
-    writer = out.write.mode("errorifexists").format(fmt)
+    writer = out.write.mode("errorifexists").format(fmt).options(**PENDING_WRITE_OPTIONS)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     if partition_by:
