@@ -200,6 +200,8 @@ CSV_OPTIONS = {
     "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
