@@ -33,3 +33,8 @@ def test_current_versions_limit_before_the_shuffle(spark, sf001):
     plan = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     text = reporting.line_performance(spark, sf001)._jdf.queryExecution().explainString(plan)
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_current_measures_combine_before_the_shuffle(spark, sf001):
+    text = _plan(reporting.line_performance(spark, sf001))
+    assert "partial_max_by" in text

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import analytics as A
-from tidemark.operators.current import current_source
+from tidemark.operators.current import current_source, current_source_measures
 from tidemark.operators.marts import MONEY, PRODUCT_MONEY, SPEND_MONEY, delivery_measures, with_fiscal_calendar
 from tidemark.plans.loads import typed_current_products
 from tidemark.plans.reporting import current_delivery
@@ -36,7 +36,7 @@ def top_skus_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def creative_share_of_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each creative's share of its line's lifetime spend and impressions."""
-    e = current_source(SourceTables(spark, data_dir).engagement, ENGAGEMENT)
+    e = current_source_measures(SourceTables(spark, data_dir).engagement, ENGAGEMENT, ["spend", "impressions"])
     per = e.groupBy("line_id", "creative_id").agg(
         F.coalesce(F.sum("spend"), F.lit(0)).cast(MONEY).alias("spend"),
         F.coalesce(F.sum("impressions"), F.lit(0)).cast("bigint").alias("impressions"),
@@ -47,7 +47,7 @@ def creative_share_of_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_platform_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily media spend of the ad-line platform and both feeds of the second platform."""
     t = SourceTables(spark, data_dir)
-    line = current_source(t.engagement, ENGAGEMENT).select("report_date", F.col("spend").cast(MONEY).alias("line_spend"),
+    line = current_source_measures(t.engagement, ENGAGEMENT, ["spend"]).select("report_date", F.col("spend").cast(MONEY).alias("line_spend"),
                                                            F.lit(None).cast(SPEND_MONEY).alias("program_spend"),
                                                            F.lit(None).cast(SPEND_MONEY).alias("enterprise_spend"))
     prog = t.program.select("report_date", F.lit(None).cast(MONEY).alias("line_spend"),
@@ -72,7 +72,7 @@ def line_flight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("report_date").alias("first_date"), F.max("report_date").alias("last_date"),
         F.count_distinct("report_date").alias("active_days"),
     )
-    totals = current_source(t.engagement, ENGAGEMENT).groupBy("line_id").agg(
+    totals = current_source_measures(t.engagement, ENGAGEMENT, ["impressions", "spend"]).groupBy("line_id").agg(
         F.coalesce(F.sum("impressions"), F.lit(0)).cast("bigint").alias("impressions"),
         F.coalesce(F.sum("spend"), F.lit(0)).cast(MONEY).alias("spend"),
     )
@@ -87,7 +87,7 @@ def line_flight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def week_over_week_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fiscal-week spend per ad line next to the previous fiscal week's."""
     t = SourceTables(spark, data_dir)
-    daily = A.daily_line_spend(current_source(t.engagement, ENGAGEMENT))
+    daily = A.daily_line_spend(current_source_measures(t.engagement, ENGAGEMENT, ["spend"]))
     weekly = with_fiscal_calendar(daily, t.fiscal_calendar, columns=("fiscal_year", "fiscal_week")).groupBy(
         "fiscal_year", "fiscal_week", "line_id"
     ).agg(F.sum("spend").cast(MONEY).alias("spend"))
@@ -98,7 +98,7 @@ def week_over_week_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-days whose spend departs sharply from the line's previous two weeks."""
-    e = current_source(SourceTables(spark, data_dir).engagement, ENGAGEMENT)
+    e = current_source_measures(SourceTables(spark, data_dir).engagement, ENGAGEMENT, ["spend"])
     return A.spend_anomalies(A.daily_line_spend(e))
 
 
@@ -121,7 +121,7 @@ def approx_distinct_creatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of each line's daily spend."""
-    e = current_source(SourceTables(spark, data_dir).engagement, ENGAGEMENT)
+    e = current_source_measures(SourceTables(spark, data_dir).engagement, ENGAGEMENT, ["spend"])
     q = A.approx_quantiles(A.daily_line_spend(e), "line_id", F.col("spend").cast("double"), [0.5, 0.95])
     return q.select("line_id", F.col("days").cast("bigint"), F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p95"))
 

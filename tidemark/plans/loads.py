@@ -34,8 +34,10 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.casts import cast_date_lenient, enforce_schema
 from tidemark.functions.instants import to_date_value
-from tidemark.operators.current import current_rows, current_source
+from tidemark.operators.current import current_source, current_source_measures
 from tidemark.operators.marts import (
+    CONVERSION_MEASURES,
+    ENGAGEMENT_MEASURES,
     PRODUCT_FEED_TYPES,
     campaign_discrepancy,
     campaign_history,
@@ -126,8 +128,10 @@ def delivery_sources(t: SourceTables) -> dict[str, DataFrame]:
 def _delivery_build(dims: Sequence[str]):
     def build(t: SourceTables, start, end) -> DataFrame:
         return delivery_performance(
-            _window_current(t.engagement, ENGAGEMENT, start, end),
-            _window_current(t.conversion, CONVERSION, start, end),
+            current_source_measures(filter_window(t.engagement, "report_date", start, end), ENGAGEMENT,
+                                    ENGAGEMENT_MEASURES),
+            current_source_measures(filter_window(t.conversion, "report_date", start, end), CONVERSION,
+                                    CONVERSION_MEASURES),
             _window_current(t.campaign, CAMPAIGN, start, end),
             dims,
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.casts import cast_date_lenient, cast_decimal_safe
 from tidemark.operators import quality
-from tidemark.operators.current import current_source
+from tidemark.operators.current import current_source_measures
 from tidemark.operators.marts import MONEY
 from tidemark.sources.tables import (
     CAMPAIGN,
@@ -92,8 +92,8 @@ def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("report_date").alias("first_date"), F.max("report_date").alias("last_date"),
         F.count_distinct("report_date").alias("n_dates"),
     )
-    spend = current_source(e, ENGAGEMENT).groupBy("line_id").agg(F.sum("spend").alias("spend"))
-    revenue = current_source(c, CONVERSION).groupBy("line_id").agg(F.sum("revenue").alias("revenue"))
+    spend = current_source_measures(e, ENGAGEMENT, ["spend"]).groupBy("line_id").agg(F.sum("spend").alias("spend"))
+    revenue = current_source_measures(c, CONVERSION, ["revenue"]).groupBy("line_id").agg(F.sum("revenue").alias("revenue"))
     out = dates.join(spend, "line_id", "left").join(revenue, "line_id", "left")
     return out.select(
         "line_id", "first_date", "last_date", "n_dates",

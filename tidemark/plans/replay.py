@@ -33,8 +33,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.instants import utc_instant
-from tidemark.operators.current import current_source
-from tidemark.operators.marts import delivery_performance
+from tidemark.operators.current import current_source, current_source_measures
+from tidemark.operators.marts import CONVERSION_MEASURES, ENGAGEMENT_MEASURES, delivery_performance
 from tidemark.plans.loads import LINE_TABLE
 from tidemark.sources.tables import CAMPAIGN, CONVERSION, ENGAGEMENT, SourceTables
 
@@ -101,8 +101,8 @@ def replay_line_loads(tables: SourceTables, first_run: _dt.date, last_run: _dt.d
     e, c, m = tables.engagement, tables.conversion, tables.campaign
     schedule = load_schedule(e, c, m, first_run, last_run, hour)
     line = delivery_performance(
-        current_source(_visible_at_run(e, schedule), ENGAGEMENT),
-        current_source(_visible_at_run(c, schedule), CONVERSION),
+        current_source_measures(_visible_at_run(e, schedule), ENGAGEMENT, ENGAGEMENT_MEASURES),
+        current_source_measures(_visible_at_run(c, schedule), CONVERSION, CONVERSION_MEASURES),
         current_source(_visible_at_run(m, schedule), CAMPAIGN),
     )
     return LINE_TABLE.conform(line)

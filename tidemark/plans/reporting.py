@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import marts
-from tidemark.operators.current import current_source
+from tidemark.operators.current import current_source, current_source_measures
 from tidemark.plans.loads import typed_current_products
 from tidemark.sources.tables import CAMPAIGN, CONVERSION, ENGAGEMENT, ENTERPRISE, SourceTables
 
 
 def current_delivery(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Current engagement, conversion and campaign rows of a data folder."""
+    """Current engagement and conversion measures (per natural key) and current campaign rows."""
     t = SourceTables(spark, data_dir)
     return (
-        current_source(t.engagement, ENGAGEMENT),
-        current_source(t.conversion, CONVERSION),
+        current_source_measures(t.engagement, ENGAGEMENT, marts.ENGAGEMENT_MEASURES),
+        current_source_measures(t.conversion, CONVERSION, marts.CONVERSION_MEASURES),
         current_source(t.campaign, CAMPAIGN),
     )
 

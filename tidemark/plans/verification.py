@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import checks
-from tidemark.operators.current import current_source
+from tidemark.operators.current import current_source, current_source_measures
 from tidemark.operators.marts import DELIVERY_MEASURES, campaign_discrepancy
 from tidemark.operators.report import html_table as render_table
 from tidemark.operators.report import report_lines, report_sections
@@ -81,7 +81,7 @@ def window_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current engagement against current conversion rows per day, 2026-12-19..2026-12-30."""
     t = SourceTables(spark, data_dir)
     return checks.window_check(
-        spark, current_source(t.engagement, ENGAGEMENT), current_source(t.conversion, CONVERSION),
+        spark, current_source_measures(t.engagement, ENGAGEMENT, []), current_source_measures(t.conversion, CONVERSION, []),
         WINDOW_START, WINDOW_END,
     )
 
@@ -172,8 +172,8 @@ def verification_report(spark: SparkSession, data_dir: str, as_of: _dt.date | No
     presence = checks.data_presence_check(gold, dates.report_dt)
     meta = checks.metadata_check(gold["line"], tables.campaign, dates.report_dt)
     daily = checks.window_check(
-        spark, current_source(tables.engagement, ENGAGEMENT), current_source(tables.conversion, CONVERSION),
-        dates.start_dt, dates.end_dt,
+        spark, current_source_measures(tables.engagement, ENGAGEMENT, []),
+        current_source_measures(tables.conversion, CONVERSION, []), dates.start_dt, dates.end_dt,
     )
     sections: Sequence[tuple[str, DataFrame]] = [
         ("Reconcile: source vs gold line totals (differences only)",
