@@ -127,3 +127,19 @@ class SourceTables:
     @property
     def fiscal_calendar(self) -> DataFrame:
         return self.read(FISCAL_CALENDAR.name)
+
+
+def scan_table(spark: SparkSession, ref: str, fmt: str | None = None, schema: StructType | str | None = None,
+               options: dict | None = None) -> DataFrame:
+    """Read a table by reference: a catalog table name, or a path with an optional format.
+
+    ``ref`` is a path when it contains ``/`` (read as ``fmt``, Parquet by
+    default) and a catalog name otherwise.  Column pruning and filters applied
+    to the result reach the scan.
+    """
+    if "/" not in ref and fmt is None:
+        return spark.table(ref)
+    reader = spark.read.format(fmt or "parquet").options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(ref)
