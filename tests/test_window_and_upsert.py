@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.operators.upsert import upsert
 from tidemark.operators.window import UNBOUNDED, common_end_date, load_window, source_max_dates

@@ -33,7 +33,7 @@ SPEND_MONEY = DecimalType(38, 2)
 ENGAGEMENT_MEASURES = ("impressions", "clicks", "spend")
 CONVERSION_MEASURES = ("conversions", "revenue")
 DELIVERY_MEASURES = ENGAGEMENT_MEASURES + CONVERSION_MEASURES
-_MEASURE_TYPES = {
+MEASURE_TYPES = {
     "impressions": "bigint",
     "clicks": "bigint",
     "spend": MONEY,
@@ -54,15 +54,15 @@ def delivery_measures(engagement: DataFrame, conversion: DataFrame, grain: Seque
     grain = list(grain)
     e = engagement.select(
         *grain,
-        *[F.col(m).cast(_MEASURE_TYPES[m]).alias(m) for m in ENGAGEMENT_MEASURES],
-        *[F.lit(None).cast(_MEASURE_TYPES[m]).alias(m) for m in CONVERSION_MEASURES],
+        *[F.col(m).cast(MEASURE_TYPES[m]).alias(m) for m in ENGAGEMENT_MEASURES],
+        *[F.lit(None).cast(MEASURE_TYPES[m]).alias(m) for m in CONVERSION_MEASURES],
     )
     c = conversion.select(
         *grain,
-        *[F.lit(None).cast(_MEASURE_TYPES[m]).alias(m) for m in ENGAGEMENT_MEASURES],
-        *[F.col(m).cast(_MEASURE_TYPES[m]).alias(m) for m in CONVERSION_MEASURES],
+        *[F.lit(None).cast(MEASURE_TYPES[m]).alias(m) for m in ENGAGEMENT_MEASURES],
+        *[F.col(m).cast(MEASURE_TYPES[m]).alias(m) for m in CONVERSION_MEASURES],
     )
-    return e.unionByName(c).groupBy(*grain).agg(*[_zero_sum(m, _MEASURE_TYPES[m]) for m in DELIVERY_MEASURES])
+    return e.unionByName(c).groupBy(*grain).agg(*[_zero_sum(m, MEASURE_TYPES[m]) for m in DELIVERY_MEASURES])
 
 
 def attach_campaign(facts: DataFrame, campaign: DataFrame, attributes: Sequence[str] = ("campaign_id", "line_name"),

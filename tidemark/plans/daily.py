@@ -25,7 +25,6 @@ from tidemark.plans.loads import (
     LINE_JOB,
     LINE_TABLE,
     METADATA_JOB,
-    METADATA_TABLE,
     SKU_JOB,
     LoadJob,
     Warehouse,
@@ -33,7 +32,6 @@ from tidemark.plans.loads import (
     rebuild_discrepancy,
     rebuild_history,
     run_daily_load as _run_daily_load,
-    status_frame,
     upsert_partitions,
 )
 from tidemark.sources.sinks import overwrite_table, read_table, write_staging
@@ -217,10 +215,6 @@ def overwrite_active_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, path, METADATA_SNAPSHOT.schema)
 
 
-def load_status(spark: SparkSession, statuses) -> DataFrame:
-    return status_frame(spark, statuses)
-
-
 # ------------------------------------------------------------ window probes
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start bound of the next load: the latest date in the loaded line table."""

@@ -32,7 +32,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.instants import utc_instant
 from tidemark.operators.current import current_source, current_source_measures
 from tidemark.operators.marts import CONVERSION_MEASURES, ENGAGEMENT_MEASURES, delivery_performance
 from tidemark.plans.loads import LINE_TABLE

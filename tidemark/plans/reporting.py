@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import marts
+from tidemark.operators.analytics import ratio
 from tidemark.operators.current import current_source, current_source_measures
 from tidemark.plans.loads import typed_current_products
 from tidemark.sources.tables import CAMPAIGN, CONVERSION, ENGAGEMENT, ENTERPRISE, SourceTables
@@ -82,18 +83,13 @@ def fiscal_month_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = marts.with_fiscal_calendar(
         line_performance(spark, data_dir), t.fiscal_calendar, columns=("fiscal_year", "fiscal_month")
     )
-    sums = [F.sum(m).cast(marts._MEASURE_TYPES[m]).alias(m) for m in marts.DELIVERY_MEASURES]
+    sums = [F.sum(m).cast(marts.MEASURE_TYPES[m]).alias(m) for m in marts.DELIVERY_MEASURES]
     out = daily.groupBy("fiscal_year", "fiscal_month", "line_id").agg(*sums)
     return out.withColumn("roas", ratio(F.col("revenue"), F.col("spend")))
 
 
-def ratio(num, den):
-    """``num / den`` as a double; NULL when the denominator is 0 or NULL."""
-    return F.when(den != 0, num.cast("double") / den.cast("double"))
-
-
 def campaign_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily delivery per campaign, each line counted under the campaign it had that day."""
     daily = line_performance(spark, data_dir)
-    sums = [F.sum(m).cast(marts._MEASURE_TYPES[m]).alias(m) for m in marts.DELIVERY_MEASURES]
+    sums = [F.sum(m).cast(marts.MEASURE_TYPES[m]).alias(m) for m in marts.DELIVERY_MEASURES]
     return daily.groupBy("report_date", "campaign_id").agg(F.count_distinct("line_id").alias("n_lines"), *sums)
