@@ -153,3 +153,21 @@ def sku_fiscal_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = products.where(F.col("sku_title").isNotNull()).groupBy(*grain, "sku_title").agg(F.count(F.lit(1)).alias("__n"))
     best = titles.groupBy(*grain).agg(F.min_by("sku_title", F.struct(-F.col("__n"), F.col("sku_title"))).alias("sku_title"))
     return totals.join(best, grain, "left").select(*grain, "sku_title", "units", "revenue", "n_lines")
+
+
+def budget_overspend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad lines whose cumulative spend passed their budget: the first such day, with spend and budget then.
+
+    Built on the daily pacing rows; lines that never overspend are absent.
+    """
+    pacing = line_pacing(spark, data_dir).where(F.col("cum_spend") > F.col("budget"))
+    return pacing.groupBy("line_id").agg(
+        F.min_by(F.struct("report_date", "cum_spend", "budget"), "report_date").alias("__first"),
+        F.count(F.lit(1)).alias("days_over"),
+    ).select(
+        "line_id",
+        F.col("__first.report_date").alias("first_over_date"),
+        F.col("__first.cum_spend").alias("cum_spend"),
+        F.col("__first.budget").alias("budget"),
+        F.col("days_over").cast("bigint").alias("days_over"),
+    )

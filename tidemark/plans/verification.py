@@ -184,3 +184,30 @@ def verification_report(spark: SparkSession, data_dir: str, as_of: _dt.date | No
     ]
     path = f"{wh.root}/report"
     return read_report(spark, write_report(report_sections(spark, sections), path))
+
+
+def sku_revenue_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-feed check: attributed product revenue against attributed conversion revenue per date and line.
+
+    Both feeds attribute sales to ad lines; a date and line present in only
+    one of them, or with different totals, is worth a look.  Status is
+    ``OK`` (equal), ``DIFFERENT``, ``ONLY_SKU`` or ``ONLY_CONVERSION``.
+    """
+    from tidemark.plans.loads import typed_current_products
+
+    t = SourceTables(spark, data_dir)
+    sku = typed_current_products(t.product).groupBy("report_date", "line_id").agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,9)").alias("sku_revenue"), F.lit(True).alias("__s")
+    )
+    conv = current_source_measures(t.conversion, CONVERSION, ["revenue"]).groupBy("report_date", "line_id").agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,9)").alias("conversion_revenue"), F.lit(True).alias("__c")
+    )
+    j = sku.join(conv, ["report_date", "line_id"], "full_outer")
+    # Narrowed operands keep all 9 decimal places in the difference.
+    diff = (F.col("sku_revenue").cast("decimal(37,9)") - F.col("conversion_revenue").cast("decimal(37,9)")).cast("decimal(38,9)")
+    status = (
+        F.when(F.col("__c").isNull(), "ONLY_SKU").when(F.col("__s").isNull(), "ONLY_CONVERSION")
+        .when(diff == 0, "OK").otherwise("DIFFERENT")
+    )
+    return j.select("report_date", "line_id", "sku_revenue", "conversion_revenue", diff.alias("difference"),
+                    status.alias("status"))
