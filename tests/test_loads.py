@@ -86,3 +86,23 @@ def test_overwrite_from_itself_keeps_only_the_selected_rows(spark, sf001):
     out = daily.overwrite_active_campaigns(spark, sf001)
     assert out.count() > 0
     assert out.where(F.col("line_status") != "active").count() == 0
+
+
+def test_failed_cast_stops_the_remaining_jobs(spark, sf001, monkeypatch):
+    import pytest
+
+    from tidemark.functions.casts import cast_strict
+    from tidemark.plans import loads
+
+    def failing_build(tables, start, end):
+        # A batch whose declared int32 column cannot hold the values: the strict cast fails the run.
+        return LINE_JOB.build(tables, start, end).withColumn("impressions", cast_strict(F.lit("x"), "int32", "impressions"))
+
+    bad = loads.LoadJob("age", loads.AGE_TABLE, LINE_JOB.probes, failing_build)
+    monkeypatch.setitem(loads.DATED_JOBS, "age", bad)
+    wh = fresh_warehouse(spark, "t-fail")
+    with pytest.raises(Exception, match="cannot cast"):
+        run_daily_load(spark, SourceTables(spark, sf001), wh)
+    assert wh.read(spark, loads.HISTORY_TABLE) is None
+    assert wh.read(spark, loads.DISCREPANCY_TABLE) is None
+    assert wh.read(spark, loads.METADATA_TABLE) is not None

@@ -25,7 +25,9 @@ staging is to rerun the same explicit window.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -288,26 +290,76 @@ def rebuild_discrepancy(spark: SparkSession, tables: SourceTables, warehouse: Wa
 
 DAILY_ORDER = ("metadata", "line", "age", "gender", "sku", "history", "discrepancy")
 
+# Jobs that may run at the same time: metadata first (fact tables take their
+# attributes from the same sources), then the four fact tables, then the two
+# rebuilds from campaign metadata.
+DAILY_WAVES = (("metadata",), ("line", "age", "gender", "sku"), ("history", "discrepancy"))
+
+
+def _run_job(spark: SparkSession, name: str, tables: SourceTables, warehouse: Warehouse) -> dict:
+    if name in DATED_JOBS:
+        return incremental_load(spark, DATED_JOBS[name], tables, warehouse)
+    if name == "history":
+        return rebuild_history(spark, tables, warehouse)
+    if name == "discrepancy":
+        return rebuild_discrepancy(spark, tables, warehouse)
+    raise ValueError(f"unknown job: {name}")
+
+
+def _run_wave(spark: SparkSession, names: Sequence[str], tables: SourceTables, warehouse: Warehouse) -> dict:
+    """Run independent jobs concurrently; on a failure cancel the jobs after it in order, then raise.
+
+    Each job runs its Spark jobs under its own job group, so cancelling a
+    later job stops its Spark work; jobs earlier in order finish as they
+    would have run before the failing one.
+    """
+    if len(names) == 1:
+        return {names[0]: _run_job(spark, names[0], tables, warehouse)}
+    sc = spark.sparkContext
+    prefix = uuid.uuid4().hex[:8]
+    groups = {n: f"tidemark-{prefix}-{n}" for n in names}
+
+    def run(name: str) -> dict:
+        sc.setJobGroup(groups[name], f"load {name}", interruptOnCancel=True)
+        return _run_job(spark, name, tables, warehouse)
+
+    results, failures = {}, {}
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {pool.submit(run, n): n for n in names}
+        for fut in as_completed(futures):
+            name = futures[fut]
+            try:
+                results[name] = fut.result()
+            except Exception as exc:
+                failures[name] = exc
+                for later in names[names.index(name) + 1:]:
+                    sc.cancelJobGroup(groups[later])
+    if failures:
+        first = min(failures, key=names.index)
+        raise failures[first]
+    return results
+
 
 def run_daily_load(spark: SparkSession, tables: SourceTables, warehouse: Warehouse,
                    jobs: Sequence[str] = DAILY_ORDER) -> DataFrame:
-    """One scheduled run: the dated loads in order (metadata first), then the rebuilds.
-
-    Each dated job computes its own window from its own sources.  A failing
-    job (for example a strict cast) stops the remaining ones by raising.
-    Returns one status row per job that ran, in order.
+    """One scheduled run: the dated loads (metadata first), then the rebuilds.
+
+    Each dated job computes its own window from its own sources.  Jobs of
+    one wave in ``DAILY_WAVES`` run concurrently, which keeps the cluster
+    busy while another job is planning, probing or swapping partitions.  A
+    failing job (for example a strict cast) stops the jobs after it in the
+    configured order, and no later wave starts.  Returns one status row per
+    job, in order.
     """
-    statuses = []
-    for name in jobs:
-        if name in DATED_JOBS:
-            statuses.append(incremental_load(spark, DATED_JOBS[name], tables, warehouse))
-        elif name == "history":
-            statuses.append(rebuild_history(spark, tables, warehouse))
-        elif name == "discrepancy":
-            statuses.append(rebuild_discrepancy(spark, tables, warehouse))
-        else:
-            raise ValueError(f"unknown job: {name}")
-    return spark.createDataFrame([tuple(s[k] for k in ("job", "status", "start_date", "end_date", "rows")) for s in statuses], STATUS_DDL)
+    statuses: dict[str, dict] = {}
+    for wave in DAILY_WAVES:
+        names = [n for n in jobs if n in wave]
+        if names:
+            statuses.update(_run_wave(spark, names, tables, warehouse))
+    unknown = [n for n in jobs if not any(n in w for w in DAILY_WAVES)]
+    if unknown:
+        raise ValueError(f"unknown job: {unknown[0]}")
+    return status_frame(spark, [statuses[n] for n in jobs])
 
 
 def status_frame(spark: SparkSession, statuses: Sequence[dict]) -> DataFrame:

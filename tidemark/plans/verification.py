@@ -22,13 +22,11 @@ from tidemark.plans import reporting
 from tidemark.plans.daily import fresh_warehouse, loaded_line_table
 from tidemark.plans.loads import (
     AGE_TABLE,
-    DATED_JOBS,
     GENDER_TABLE,
     LINE_TABLE,
     METADATA_TABLE,
     SKU_TABLE,
     Warehouse,
-    incremental_load,
     run_daily_load,
 )
 from tidemark.sources.sinks import path_exists, write_report_text
@@ -59,9 +57,7 @@ PRESENCE_DATE = _dt.date(2026, 12, 30)
 def data_presence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows dated 2026-12-30 in each gold table after the daily loads on empty gold."""
     wh = fresh_warehouse(spark, "presence")
-    tables = SourceTables(spark, data_dir)
-    for name in ("metadata", "line", "age", "gender", "sku"):
-        incremental_load(spark, DATED_JOBS[name], tables, wh)
+    run_daily_load(spark, SourceTables(spark, data_dir), wh, ("metadata", "line", "age", "gender", "sku"))
     return checks.data_presence_check(gold_tables(spark, wh), PRESENCE_DATE)
 
 
