@@ -41,9 +41,9 @@ def test_report_file_is_one_part_and_independent_of_partitioning(spark, tmp_path
     data = spark.range(0, 300).select(F.col("id").alias("k"), F.concat(F.lit("v"), F.col("id")).alias("v"))
     texts = []
     for i, parts in enumerate((1, 7)):
-        sections = report_sections(spark, [("T", html_table(data.repartition(parts), ["k"]))])
+        sections = [("T", html_table(data.repartition(parts), ["k"]))]
         path = str(tmp_path / f"r{i}")
-        write_report(sections.repartition(parts), path)
+        write_report(spark, sections, path)
         part_files = [p for p in (tmp_path / f"r{i}").iterdir() if p.name.startswith("part-")]
         assert len(part_files) == 1
         texts.append([tuple(r) for r in read_report(spark, path).orderBy("line_no").collect()])
@@ -53,6 +53,5 @@ def test_report_file_is_one_part_and_independent_of_partitioning(spark, tmp_path
 
 
 def test_empty_section_list_writes_nothing(spark, tmp_path):
-    sections = report_sections(spark, [])
-    assert write_report(sections, str(tmp_path / "none")) is None
+    assert write_report(spark, [], str(tmp_path / "none")) is None
     assert read_report(spark, None).count() == 0

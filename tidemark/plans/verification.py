@@ -110,22 +110,27 @@ def _discrepancy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_discrepancy(current_source(t.campaign, CAMPAIGN))
 
 
+def _two_sections(spark: SparkSession, data_dir: str) -> list[tuple[str, DataFrame]]:
+    return [
+        ("Metadata on 2026-12-31", html_table(spark, data_dir)),
+        ("Lines with discrepancies", render_table(_discrepancy_rows(spark, data_dir), ["line_id", "attribute"])),
+    ]
+
+
 def verification_report_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two titled sections (metadata snapshot, discrepancies) as ordered report lines."""
-    return report_sections(
-        spark,
-        [
-            ("Metadata on 2026-12-31", html_table(spark, data_dir)),
-            ("Lines with discrepancies", render_table(_discrepancy_rows(spark, data_dir), ["line_id", "attribute"])),
-        ],
-    )
+    return report_sections(spark, _two_sections(spark, data_dir))
+
 
+def write_report(spark: SparkSession, sections: Sequence[tuple[str, DataFrame]], path: str) -> str | None:
+    """Render titled results in order and write them as one text file, a single-space line first.
 
-def write_report(sections: DataFrame, path: str) -> str | None:
-    """Write report lines as one text file (a single-space line first); nothing when there are no sections."""
-    if sections.isEmpty():
+    An empty section list writes no file.  The report is computed once, by
+    the write itself.
+    """
+    if not sections:
         return None
-    return write_report_text(report_lines(sections), path, ("section_no", "row_no"))
+    return write_report_text(report_lines(report_sections(spark, sections)), path, ("section_no", "row_no"))
 
 
 def read_report(spark: SparkSession, path: str | None) -> DataFrame:
@@ -141,7 +146,7 @@ def read_report(spark: SparkSession, path: str | None) -> DataFrame:
 def write_report_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the two-section report as one text file and read it back."""
     path = f"{fresh_warehouse(spark, 'report').root}/report"
-    return read_report(spark, write_report(verification_report_sections(spark, data_dir), path))
+    return read_report(spark, write_report(spark, _two_sections(spark, data_dir), path))
 
 
 def default_as_of(spark: SparkSession, data_dir: str) -> _dt.date:
@@ -179,7 +184,7 @@ def verification_report(spark: SparkSession, data_dir: str, as_of: _dt.date | No
         (f"Engagement vs conversion rows, {dates.start_dt} to {dates.end_dt}", render_table(daily, ["report_date"])),
     ]
     path = f"{wh.root}/report"
-    return read_report(spark, write_report(report_sections(spark, sections), path))
+    return read_report(spark, write_report(spark, sections, path))
 
 
 def sku_revenue_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,17 +29,27 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     return sc.getCheckpointDir()
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """The shared folder for job output; created locally only when unset."""
-    root = _configured_checkpoint_dir(spark)
-    if root:
-        return root.rstrip("/")
-    root = tempfile.mkdtemp(prefix="tidemark-")
+def _register_checkpoint_dir(spark: SparkSession, root: str) -> None:
     try:
-        spark.sparkContext.setCheckpointDir(root)
+        sc = spark.sparkContext
     except Exception:
-        pass
-    spark.conf.set("spark.checkpoint.dir", root)
+        return
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The shared folder for job output; created locally only when unset.
+
+    The folder is also registered as the SparkContext's checkpoint folder, so
+    ``DataFrame.checkpoint`` writes there.
+    """
+    root = _configured_checkpoint_dir(spark)
+    if not root:
+        root = tempfile.mkdtemp(prefix="tidemark-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    root = root.rstrip("/")
+    _register_checkpoint_dir(spark, root)
     return root
 
 
