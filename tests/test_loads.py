@@ -106,3 +106,26 @@ def test_failed_cast_stops_the_remaining_jobs(spark, sf001, monkeypatch):
     assert wh.read(spark, loads.HISTORY_TABLE) is None
     assert wh.read(spark, loads.DISCREPANCY_TABLE) is None
     assert wh.read(spark, loads.METADATA_TABLE) is not None
+
+
+def test_schema_drift_stops_the_load(spark, sf001, tmp_path):
+    import os
+    import shutil
+
+    import pytest
+
+    from tidemark.sources.tables import SchemaDriftError
+
+    drifted = str(tmp_path / "drifted")
+    os.makedirs(drifted)
+    for name in ("engagement_metrics", "campaign_data"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), drifted)
+    # The conversion feed arrives with revenue as text instead of a decimal.
+    conv = SourceTables(spark, sf001).conversion.withColumn("revenue", F.col("revenue").cast("string"))
+    conv.coalesce(1).write.parquet(str(tmp_path / "conv"))
+    part = [p for p in os.listdir(tmp_path / "conv") if p.endswith(".parquet")][0]
+    shutil.copy(os.path.join(tmp_path, "conv", part), os.path.join(drifted, "conversion_metrics.parquet"))
+    wh = fresh_warehouse(spark, "t-drift")
+    with pytest.raises(SchemaDriftError, match="conversion_metrics"):
+        incremental_load(spark, LINE_JOB, SourceTables(spark, drifted), wh)
+    assert wh.read(spark, LINE_TABLE) is None

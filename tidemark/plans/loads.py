@@ -50,7 +50,15 @@ from tidemark.operators.marts import (
 from tidemark.operators.upsert import require_unique_keys, upsert
 from tidemark.operators.window import UNBOUNDED, filter_window, load_window, window_condition
 from tidemark.sources.sinks import commit_partitions, overwrite_table, read_table, write_staging
-from tidemark.sources.tables import CAMPAIGN, CONVERSION, ENGAGEMENT, PRODUCT, SourceTables
+from tidemark.sources.tables import (
+    CAMPAIGN,
+    CONVERSION,
+    ENGAGEMENT,
+    PRODUCT,
+    SOURCES,
+    SourceTables,
+    require_declared_schema,
+)
 from tidemark.functions.casts import cast_rejects
 
 
@@ -117,6 +125,7 @@ class LoadJob:
     build: Callable[[SourceTables, _dt.date | None, _dt.date | None], DataFrame]
     declared_types: Mapping[str, str] = field(default_factory=dict)
     rejects: Callable[[SourceTables], DataFrame] | None = None
+    sources: tuple[str, ...] = (ENGAGEMENT.name, CONVERSION.name, CAMPAIGN.name)
 
 
 def _window_current(df: DataFrame, spec, start, end) -> DataFrame:
@@ -188,7 +197,8 @@ METADATA_JOB = LoadJob("metadata", METADATA_TABLE, delivery_sources, _metadata_b
 LINE_JOB = LoadJob("line", LINE_TABLE, delivery_sources, _delivery_build(()))
 AGE_JOB = LoadJob("age", AGE_TABLE, delivery_sources, _delivery_build(("age_band",)))
 GENDER_JOB = LoadJob("gender", GENDER_TABLE, delivery_sources, _delivery_build(("gender",)))
-SKU_JOB = LoadJob("sku", SKU_TABLE, product_sources, _sku_build, PRODUCT_FEED_TYPES, _sku_rejects)
+SKU_JOB = LoadJob("sku", SKU_TABLE, product_sources, _sku_build, PRODUCT_FEED_TYPES, _sku_rejects,
+                  (PRODUCT.name, CAMPAIGN.name))
 
 DATED_JOBS: dict[str, LoadJob] = {j.name: j for j in (METADATA_JOB, LINE_JOB, AGE_JOB, GENDER_JOB, SKU_JOB)}
 
@@ -253,6 +263,8 @@ def incremental_load(
     dates); ``start=UNBOUNDED`` loads with no lower bound without probing gold.
     """
     table = job.table
+    for name in job.sources:
+        require_declared_schema(tables.read(name), SOURCES[name])
     gold_path = warehouse.gold(table)
     gold = read_table(spark, gold_path, table.schema)
     start = start if start == UNBOUNDED else to_date_value(start)

@@ -81,6 +81,25 @@ SOURCES: dict[str, SourceSpec] = {
 }
 
 
+def schema_drift(declared: StructType, found: StructType) -> list[tuple[str, str | None, str | None]]:
+    """Columns whose delivered type differs from the declaration: (name, declared, found)."""
+    d = {f.name: f.dataType.simpleString() for f in declared.fields}
+    g = {f.name: f.dataType.simpleString() for f in found.fields}
+    return [(n, d.get(n), g.get(n)) for n in list(d) + [n for n in g if n not in d] if d.get(n) != g.get(n)]
+
+
+class SchemaDriftError(ValueError):
+    """A delivered feed's columns or types differ from its declaration."""
+
+
+def require_declared_schema(df: DataFrame, spec: SourceSpec) -> DataFrame:
+    """``df`` unchanged if its schema matches the feed's declaration; raises ``SchemaDriftError`` otherwise."""
+    drift = schema_drift(spec.declared_schema, df.schema)
+    if drift:
+        raise SchemaDriftError(f"{spec.name}: delivered schema differs from its declaration: {drift}")
+    return df
+
+
 def source_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
