@@ -83,3 +83,34 @@ def test_commit_rewrites_only_touched_partitions(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(D(1), 1, "a"), (D(2), 2, "B"), (D(3), 3, "c")]
     # The replaced partition is kept aside, not deleted.
     assert os.path.isdir(os.path.join(path, "_replaced"))
+
+
+def test_interrupted_swap_is_rolled_forward(spark, tmp_path, monkeypatch):
+    from pyspark.sql.types import StructType
+
+    from tidemark.sources import sinks
+
+    path = str(tmp_path / "t")
+    schema = "report_date date, k int, v string"
+    commit_partitions(spark.createDataFrame([(D(1), 1, "a"), (D(2), 2, "b"), (D(2), 22, "keep")], schema), path,
+                      "report_date")
+    real_rename = sinks._rename
+    calls = {"n": 0}
+
+    def crash_after_moving_aside(spark_, src, dst):
+        # Stop the driver right after the old partition was moved aside.
+        real_rename(spark_, src, dst)
+        calls["n"] += 1
+        if "/_replaced/" in dst:
+            raise KeyboardInterrupt("simulated driver crash")
+
+    monkeypatch.setattr(sinks, "_rename", crash_after_moving_aside)
+    new_day2 = spark.createDataFrame([(D(2), 2, "B"), (D(2), 22, "keep")], schema)
+    with pytest.raises(KeyboardInterrupt):
+        commit_partitions(new_day2, path, "report_date")
+    monkeypatch.setattr(sinks, "_rename", real_rename)
+    assert not os.path.isdir(os.path.join(path, "report_date=2024-01-02"))
+    assert sinks.recover_partitions(spark, path)
+    rows = read_table(spark, path, StructType.fromDDL(schema)).orderBy("k").collect()
+    assert [tuple(r) for r in rows] == [(D(1), 1, "a"), (D(2), 2, "B"), (D(2), 22, "keep")]
+    assert sinks.recover_partitions(spark, path) == []

@@ -49,7 +49,7 @@ from tidemark.operators.marts import (
 )
 from tidemark.operators.upsert import require_unique_keys, upsert
 from tidemark.operators.window import UNBOUNDED, filter_window, load_window, window_condition
-from tidemark.sources.sinks import commit_partitions, overwrite_table, read_table, write_staging
+from tidemark.sources.sinks import commit_partitions, overwrite_table, read_table, recover_partitions, write_staging
 from tidemark.sources.tables import (
     CAMPAIGN,
     CONVERSION,
@@ -238,6 +238,7 @@ def upsert_partitions(spark: SparkSession, table: GoldTable, gold_path: str, sta
     partition values (one per day, so the list is bounded by the calendar).
     """
     pcol = table.partition_col
+    recover_partitions(spark, gold_path, pcol)
     target = read_table(spark, gold_path, table.schema)
     if target is None:
         merged = require_unique_keys(staged, table.keys)
@@ -266,6 +267,7 @@ def incremental_load(
     for name in job.sources:
         require_declared_schema(tables.read(name), SOURCES[name])
     gold_path = warehouse.gold(table)
+    recover_partitions(spark, gold_path, table.partition_col)
     gold = read_table(spark, gold_path, table.schema)
     start = start if start == UNBOUNDED else to_date_value(start)
     w = load_window(spark, gold, job.probes(tables), start=start, end=to_date_value(end)).first()

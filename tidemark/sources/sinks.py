@@ -53,6 +53,11 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"rename failed: {src} -> {dst}")
 
 
+def _touch(spark: SparkSession, path: str) -> None:
+    _, fs, p = _jvm_fs(spark, path)
+    fs.create(p, True).close()
+
+
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     _, fs, p = _jvm_fs(spark, path)
     if not fs.exists(p):
@@ -118,17 +123,70 @@ PENDING_WRITE_OPTIONS = {
 }
 
 
+READY = "_READY"
+DONE = "_DONE"
+
+
+def _swap_in(spark: SparkSession, table_path: str, run_id: str, part: str) -> None:
+    """Move one pending partition into place, the live one aside; safe to repeat after a crash."""
+    pending_part = f"{table_path}/{PENDING}/{run_id}/{part}"
+    if not path_exists(spark, pending_part):
+        return
+    live = f"{table_path}/{part}"
+    aside = f"{table_path}/{REPLACED}/{run_id}/{part}"
+    if path_exists(spark, live) and not path_exists(spark, aside):
+        _rename(spark, live, aside)
+    _rename(spark, pending_part, live)
+
+
+def _finish(spark: SparkSession, table_path: str, run_id: str, partition_col: str) -> list[str]:
+    pending = f"{table_path}/{PENDING}/{run_id}"
+    parts = sorted(d for d in _list_dirs(spark, pending) if d.startswith(f"{partition_col}="))
+    for part in parts:
+        _swap_in(spark, table_path, run_id, part)
+    _touch(spark, f"{pending}/{DONE}")
+    return parts
+
+
+def recover_partitions(spark: SparkSession, table_path: str, partition_col: str = "report_date") -> list[str]:
+    """Finish partition swaps that an earlier run wrote completely but did not finish.
+
+    A pending run marked ready holds the complete new contents of the
+    partitions it touches; rolling it forward is always safe, and must happen
+    before the table is read for the next merge.  Returns the runs finished.
+    """
+    finished = []
+    for run_id in sorted(_list_dirs(spark, f"{table_path}/{PENDING}")):
+        pending = f"{table_path}/{PENDING}/{run_id}"
+        if path_exists(spark, f"{pending}/{READY}") and not path_exists(spark, f"{pending}/{DONE}"):
+            _finish(spark, table_path, run_id, partition_col)
+            finished.append(run_id)
+    return finished
+
+
+# Options for writes into a folder no reader sees until it is swapped in: the
+# v2 output committer moves task files into place at task commit (one rename
+# less per file); readiness is marked by the driver after the job succeeds.
+PENDING_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
+
 def commit_partitions(
     df: DataFrame, table_path: str, partition_col: str, run_id: str | None = None
 ) -> list[str]:
     """Replace whole partitions of a table with ``df``'s rows.
 
     ``df`` holds the complete new contents of every partition it touches.  It
-    is written to a pending folder first; then each touched partition folder
-    is swapped in, the old one moved to ``<table>/_replaced/<run>``.
-    Untouched partitions are not read or written.  When the table does not
-    exist yet, the whole pending folder becomes the table with one rename.
-    Returns the partition folder names that were written.
+    is written to ``<table>/_pending/<run>`` and marked ready; then each
+    touched partition folder is swapped in, the old one moved to
+    ``<table>/_replaced/<run>``, and the run is marked done.  A crash after
+    the ready mark is rolled forward by ``recover_partitions``; a crash before
+    it leaves the table as it was.  Untouched partitions are not read or
+    written.  When the table does not exist yet, the whole new table is
+    written beside it and moved into place with one rename.  Returns the
+    partition folder names written.
 
     The data is rebalanced on the partition column before writing so each
     partition gets a few well-sized files; adaptive execution splits a
@@ -145,17 +203,12 @@ def commit_partitions(
         .partitionBy(partition_col)
         .parquet(pending)
     )
-    touched = sorted(d for d in _list_dirs(spark, pending) if d.startswith(f"{partition_col}="))
     if first_write:
+        touched = sorted(d for d in _list_dirs(spark, pending) if d.startswith(f"{partition_col}="))
         _rename(spark, pending, table_path)
         return touched
-    replaced_root = f"{table_path}/{REPLACED}/{run_id}"
-    for part in touched:
-        live = f"{table_path}/{part}"
-        if path_exists(spark, live):
-            _rename(spark, live, f"{replaced_root}/{part}")
-        _rename(spark, f"{pending}/{part}", live)
-    return touched
+    _touch(spark, f"{pending}/{READY}")
+    return _finish(spark, table_path, run_id, partition_col)
 
 
 # ---------------------------------------------------- whole-table replacement

@@ -34,7 +34,7 @@ from tidemark.functions.instants import utc_midnight
 from tidemark.operators.current import current_rows
 from tidemark.operators.marts import delivery_performance
 from tidemark.plans.feed_typing import quarantine_rows, typed_feed
-from tidemark.sources.sinks import commit_partitions, read_table
+from tidemark.sources.sinks import commit_partitions, read_table, recover_partitions
 from tidemark.sources.tables import CAMPAIGN, CONVERSION, ENGAGEMENT, ENTERPRISE, PRODUCT, SourceSpec
 from tidemark.operators.upsert import upsert
 
@@ -69,6 +69,7 @@ def merge_current_versions(batch: DataFrame, table_path: str, spec: SourceSpec,
     if not dates:
         return []
     incoming = current_rows(batch.select(*schema.fieldNames()), spec.natural_key, spec.version_col)
+    recover_partitions(spark, table_path)
     existing = read_table(spark, table_path, schema)
     if existing is not None:
         incoming = current_rows(
@@ -191,6 +192,7 @@ def stream_late_arrivals(spark: SparkSession, landing_dir: str, table_path: str,
         dates = _batch_dates(rows)
         if not dates:
             return
+        recover_partitions(spark, table_path)
         existing = read_table(spark, table_path, rows.schema)
         merged = rows if existing is None else upsert(existing.where(F.col("report_date").isin(dates)), rows, keys)
         commit_partitions(merged, table_path, "report_date")
