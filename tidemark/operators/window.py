@@ -11,8 +11,8 @@ A load runs over the open interval ``(start, end)``:
 * the load is skipped when no date lies strictly between the bounds, or when
   the end is unknown.
 
-All probes of one window are evaluated in a single aggregate over a union, so
-one Spark job answers the question, and the answer is one row.
+The sources' latest dates are probed in one aggregate over a union, looking
+only at dates from gold's mark on; the answer is one row.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_GOLD = "__gold__"
 
 # Pass as ``start`` to load with no lower bound without probing gold (a full
 # reload or the recovery of an interrupted first load).
@@ -70,6 +69,15 @@ def should_load(start: Column, end: Column) -> Column:
     return F.when(end.isNull(), F.lit(False)).when(start.isNull(), F.lit(True)).otherwise(F.date_add(start, 1) < end)
 
 
+def _source_maxima(sources: Mapping[str, DataFrame], date_col: str, since: _dt.date | None) -> dict:
+    """Latest date per source, looking only at dates on or after ``since`` when given."""
+    frames = {
+        name: (df.where(F.col(date_col) >= _date_lit(since)) if since is not None else df)
+        for name, df in sources.items()
+    }
+    return {r.source: r.max_date for r in source_max_dates(frames, date_col).collect()}
+
+
 def load_window(
     spark: SparkSession,
     target: DataFrame | None,
@@ -79,34 +87,34 @@ def load_window(
     end: _dt.date | None = None,
     target_date_col: str | None = None,
 ) -> DataFrame:
-    """``DataFrame[start_date, end_date, should_load]`` for one job.
+    """``DataFrame[start_date, end_date, should_load]`` for one job (one row).
 
     ``target`` is the gold table (None when it does not exist yet); ``sources``
     maps source names to frames whose ``date_col`` is already a date.  Explicit
     ``start``/``end`` override the probes independently.
+
+    The sources are probed only from the start date on: after any load every
+    source holds rows at gold's mark, so their latest dates lie there or
+    later, and a filter on the date reaches the scans (partition pruning and
+    Parquet statistics), so a daily probe reads the new data only.  A source
+    with nothing from the start on is probed again over all its dates, so the
+    reported end is exact in every case.
     """
     start_fixed = start is not None
     if start == UNBOUNDED:
         start = None
-    probes = []
     if not start_fixed and target is not None:
-        probes.append(
-            target.agg(F.max(F.col(target_date_col or date_col)).cast("date").alias("max_date")).select(
-                F.lit(_GOLD).alias("source"), "max_date"
-            )
-        )
+        start = target.agg(F.max(F.col(target_date_col or date_col)).cast("date")).first()[0]
     if end is None:
-        probes.append(source_max_dates(sources, date_col))
-    if not probes:
-        row = spark.range(1).select(_date_lit(start).alias("start_date"), _date_lit(end).alias("end_date"))
-    else:
-        probe = probes[0]
-        for p in probes[1:]:
-            probe = probe.unionByName(p)
-        is_gold = F.col("source") == F.lit(_GOLD)
-        start_col = _date_lit(start) if start_fixed else F.max(F.when(is_gold, F.col("max_date")))
-        end_col = _date_lit(end) if end is not None else _end_from_maxima(F.col("max_date"), ~is_gold)
-        row = probe.agg(start_col.cast("date").alias("start_date"), end_col.cast("date").alias("end_date"))
+        maxima = _source_maxima(sources, date_col, start)
+        missing = [n for n, v in maxima.items() if v is None]
+        if start is not None and missing:
+            maxima.update(_source_maxima({n: sources[n] for n in missing}, date_col, None))
+        if not maxima or any(v is None for v in maxima.values()):
+            end = None
+        else:
+            end = min(maxima.values()) + _dt.timedelta(days=1)
+    row = spark.range(1).select(_date_lit(start).alias("start_date"), _date_lit(end).alias("end_date"))
     return row.withColumn("should_load", should_load(F.col("start_date"), F.col("end_date")))
 
 
