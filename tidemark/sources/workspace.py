@@ -47,7 +47,12 @@ def scratch_root(spark: SparkSession) -> str:
     root = _configured_checkpoint_dir(spark)
     if not root:
         root = tempfile.mkdtemp(prefix="tidemark-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:
+            # Sessions that refuse core settings at run time still get the
+            # folder as the SparkContext's checkpoint folder below.
+            pass
     root = root.rstrip("/")
     _register_checkpoint_dir(spark, root)
     return root
