@@ -277,9 +277,14 @@ def export_table(df: DataFrame, path: str, fmt: str = "csv") -> str:
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV export back with its declared column types."""
+    """Read a CSV export back with its declared column types.
+
+    An unquoted empty field is NULL and a quoted empty field (``""``) is an
+    empty string: the parser hands unquoted empty fields over as the null
+    marker, so the marker is set to a character that cannot occur in text.
+    """
     opts = dict(CSV_OPTIONS)
-    opts.pop("emptyValue")
+    opts.update({"nullValue": "\u0000", "emptyValue": ""})
     return spark.read.options(**opts).option("multiLine", "true").schema(schema).csv(path)
 
 
