@@ -27,8 +27,8 @@ LINK_PERCENT = 80
 #: Counters of the frequency sketch; a fixed size, whatever the number of documents.
 SLOTS = 1 << 20
 _TEXTS_AT_ONCE = 1000
-#: 64-bit words of a set's parity marks.
-_MARK_WORDS = 8
+#: Bits of a set's parity marks, for up to 600 shingles and for each doubling more.
+_MARK_BITS = 512
 
 
 def _shingles(batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -42,12 +42,13 @@ def _slot(hashes: np.ndarray) -> np.ndarray:
 
 
 def _marks(hashes: np.ndarray) -> np.ndarray:
-    """For each of 512 slots, whether an odd number of hashes falls in it.
+    """For each of many slots, whether an odd number of hashes falls in it.
 
     Each shingle that only one of two sets has turns one bit over, so the sets
     differ in at least as many shingles as their marks differ in bits.
     """
-    odd = np.bincount((hashes & np.uint64(64 * _MARK_WORDS - 1)).astype(np.int64), minlength=64 * _MARK_WORDS) & 1
+    bits = _MARK_BITS << max(0, (len(hashes) - 1) // 600).bit_length()
+    odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -69,7 +70,7 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def _with_prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, the set's key, its group's key and its prefix (null where there are no words)."""
+    """doc_id, n_shingles, the set's key and marks, its group's key and prefix (null where there are no words)."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies.astype(np.float32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,14 +85,14 @@ def _with_prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
                     batch.column("doc_id").slice(at, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_key(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                     pa.array([_key(len(s).to_bytes(8, "big") + p.tobytes()) if len(s) else None for s, p in zip(sets, prefixes, strict=True)], pa.binary()),
-                    pa.array(prefixes, pa.list_(pa.int64())),
-                ], ["doc_id", "n_shingles", "set_key", "group_key", "prefix"])
+                    pa.array(prefixes, pa.list_(pa.int64())), pa.array([_marks(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                ], ["doc_id", "n_shingles", "set_key", "group_key", "prefix", "marks"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, set_key binary, group_key binary, prefix array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, set_key binary, group_key binary, prefix array<long>, marks array<long>")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(key, hashes, marks) for the sets in ``wanted`` (set_key).
+    """(key, hashes) for the sets in ``wanted`` (set_key).
 
     Texts are hashed again; a sketch of the wanted keys keeps most others from
     being moved, and the join drops the rest.
@@ -112,15 +113,16 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 found = {k: s for s in sets if len(s) and marked[int.from_bytes((k := _key(s.tobytes()))[:8], "big") % SLOTS]}
                 yield pa.RecordBatch.from_arrays([
                     pa.array(found, pa.binary()), pa.array([s.astype(np.int64) for s in found.values()], pa.list_(pa.int64())),
-                    pa.array([_marks(s) for s in found.values()], pa.list_(pa.int64())),
-                ], ["key", "hashes", "marks"])
+                ], ["key", "hashes"])
 
-    sets = docs.select("text").mapInArrow(run, "key binary, hashes array<long>, marks array<long>")
-    return sets.join(wanted, F.col("key") == F.col("set_key"), "left_semi").groupBy("key").agg(F.first("hashes").alias("hashes"), F.first("marks").alias("marks"))
+    sets = docs.select("text").mapInArrow(run, "key binary, hashes array<long>")
+    return sets.join(wanted, F.col("key") == F.col("set_key"), "left_semi").groupBy("key").agg(F.first("hashes").alias("hashes"))
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity."""
+def _links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full sets reach the similarity."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    sets = saved(_full_sets(docs, wanted), "near-copy-sets")
     left, right = (sets.select(F.col("key").alias(k), F.col("hashes").alias(f"{k}_hashes")) for k in ("a", "b"))
     both = F.size(F.array_intersect("a_hashes", "b_hashes"))
     return pairs.join(left, "a").join(right, "b").where(both * (100 + LINK_PERCENT) >= (F.size("a_hashes") + F.size("b_hashes")) * LINK_PERCENT).select("a", "b")
@@ -130,19 +132,23 @@ def _alike_in_size(a: Column, b: Column) -> Column:
     return (a * 100 >= b * LINK_PERCENT) & (b * 100 >= a * LINK_PERCENT)
 
 
-def _may_link(a: Column, a_n: Column, b: Column, b_n: Column) -> Column:
-    """False only if the marks rule the similarity out."""
-    apart = sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(_MARK_WORDS)), F.lit(0))
-    return apart * (100 + LINK_PERCENT) <= (a_n + b_n) * (100 - LINK_PERCENT)
+def _may_link() -> Column:
+    """False only if the sizes or the marks of a and b rule the similarity out."""
+    apart = F.aggregate(F.zip_with("a_marks", "b_marks", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    near = apart * (100 + LINK_PERCENT) <= (F.col("a_n") + F.col("b_n")) * (100 - LINK_PERCENT)
+    return _alike_in_size(F.col("a_n"), F.col("b_n")) & ((F.size("a_marks") != F.size("b_marks")) | near)
 
 
-def _neighbours(entries: DataFrame, *orders: Column) -> DataFrame:
-    """Pairs of sets that follow each other under a shared shingle, in each of the orders."""
+def _described(sets: DataFrame, side: str, *more: str | Column) -> DataFrame:
+    return sets.select(*more, F.col("set_key").alias(side), F.col("n_shingles").alias(f"{side}_n"), F.col("marks").alias(f"{side}_marks"))
+
+
+def _neighbours(entries: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets that follow each other under a shared shingle, by size and in a mixed order."""
     found = None
-    for order in orders:
-        within = Window.partitionBy("token").orderBy(order, "set_key")
-        before = entries.select("set_key", "n_shingles", F.lag("set_key").over(within).alias("b"), F.lag("n_shingles").over(within).alias("b_n"))
-        pairs = before.where(_alike_in_size(F.col("n_shingles"), F.col("b_n"))).select(F.least("set_key", "b").alias("a"), F.greatest("set_key", "b").alias("b"))
+    for order in (F.col("n_shingles"), F.xxhash64("set_key")):
+        before = F.lag("set_key").over(Window.partitionBy("token").orderBy(order, "set_key"))
+        pairs = entries.select("set_key", before.alias("before")).select(F.least("set_key", "before").alias("a"), F.greatest("set_key", "before").alias("b"))
         found = pairs if found is None else found.unionAll(pairs)
     return found.where("a <> b").distinct()
 
@@ -154,43 +160,39 @@ def _between_classes(entries: DataFrame, classes: DataFrame) -> DataFrame:
     return known.join(open_, "token", "left_semi")
 
 
-def near_copy_classes(docs: DataFrame, chained_rounds: int = 1) -> DataFrame:
+def near_copy_classes(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to, for every document.
 
     Texts without words have no shingles, link with nothing and are their own
     class.  Exact copies are one set from the start.  Sets under a shared
     prefix shingle are first compared in chains, which joins large groups of
     copies at little cost; then all pairs that are still in different classes
-    are compared, so that no link between classes is missed.  A document
+    are compared, so that no link between classes is missed.  Marks of a few
+    bytes rule most pairs out before full sets are fetched.  A document
     without an id belongs to its class, and is named null if it has no other.
     """
-    documents = saved(_with_prefixes(docs, _frequencies(docs)), "near-copy-prefixes")
+    # Hashing the texts again costs less than storing and moving every prefix.
+    hashed = _with_prefixes(docs, _frequencies(docs))
+    documents = saved(hashed.drop("prefix"), "near-copy-documents")
     group_id = F.xxhash64("group_key")
-    groups = documents.where("group_key is not null").groupBy("group_key", "n_shingles").agg(F.first("prefix").alias("prefix"))
-    tokens = groups.select(F.explode("prefix").alias("token"), group_id.alias("group_id"), "n_shingles")
+    groups = hashed.where("group_key is not null").groupBy("group_key").agg(F.first("prefix").alias("prefix"))
+    tokens = groups.select(F.explode("prefix").alias("token"), group_id.alias("group_id"))
     within = Window.partitionBy("token").orderBy("group_id")
     shared = tokens.withColumns({"before": F.lag("group_id").over(within), "after": F.lead("group_id").over(within)})
     shared = shared.where("before is not null or after is not null").select("token", "group_id")
-    sets = documents.where("set_key is not null").select("set_key", "n_shingles", group_id.alias("group_id")).distinct()
+    sets = saved(documents.where("set_key is not null").groupBy("set_key").agg(
+        F.first("n_shingles").alias("n_shingles"), F.first(group_id).alias("group_id"), F.first("marks").alias("marks")
+    ), "near-copy-distinct")
     larger = sets.groupBy("group_id").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low <> high")
     groupings = shared.unionAll(larger.select(F.col("group_id").alias("token"), "group_id"))
-    entries = saved(groupings.join(sets, "group_id").select("token", "set_key", "n_shingles"), "near-copy-candidates")
-
-    full = saved(_full_sets(docs, entries.select("set_key").distinct()), "near-copy-sets")
-    links = saved(_links(_neighbours(entries, F.col("n_shingles"), F.xxhash64("set_key")), full), "near-copy-links")
-    classes = connected_components(links, "a", "b")
-    for salt in range(chained_rounds):
-        rest = _between_classes(entries, classes)
-        links = links.unionAll(saved(_links(_neighbours(rest, F.xxhash64("set_key", F.lit(salt)), F.xxhash64(F.lit(salt), "set_key")), full), "near-copy-links"))
-        classes = connected_components(links, "a", "b")
-    marks = full.select(F.col("key").alias("set_key"), "marks")
-    rest = saved(_between_classes(entries, classes).join(marks, "set_key"), "near-copy-rest")
-    other = rest.select("token", *[F.col(c).alias(f"b_{c}") for c in ("set_key", "n_shingles", "component", "marks")])
-    pairs = rest.join(other, "token").where(
-        (F.col("set_key") < F.col("b_set_key")) & (F.col("component") != F.col("b_component")) & _alike_in_size(F.col("n_shingles"), F.col("b_n_shingles"))
-        & _may_link(F.col("marks"), F.col("n_shingles"), F.col("b_marks"), F.col("b_n_shingles"))
-    )
-    links = links.unionAll(_links(pairs.select(F.col("set_key").alias("a"), F.col("b_set_key").alias("b")).distinct(), full))
+    entries = saved(groupings.join(sets.drop("marks"), "group_id").select("token", "set_key", "n_shingles"), "near-copy-candidates")
+
+    chained = _neighbours(entries).join(_described(sets, "a"), "a").join(_described(sets, "b"), "b").where(_may_link()).select("a", "b")
+    links = saved(_links(docs, saved(chained, "near-copy-pairs")), "near-copy-links")
+    rest = _between_classes(entries, connected_components(links, "a", "b")).select("token", "component", "set_key").join(sets.drop("group_id"), "set_key")
+    a, b = (_described(rest, side, "token", F.col("component").alias(f"{side}_class")) for side in ("a", "b"))
+    left = a.join(b, "token").where((F.col("a") < F.col("b")) & (F.col("a_class") != F.col("b_class")) & _may_link()).select("a", "b").distinct()
+    links = links.unionAll(_links(docs, saved(left, "near-copy-pairs")))
     classes = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
 
     names = documents.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("least"))
