@@ -49,7 +49,7 @@ from tidemark.operators.marts import (
 )
 from tidemark.operators.upsert import require_unique_keys, upsert
 from tidemark.operators.window import UNBOUNDED, filter_window, load_window, window_condition
-from tidemark.sources.sinks import commit_partitions, overwrite_table, read_table, recover_partitions, write_staging
+from tidemark.sources.sinks import is_one_of, commit_partitions, overwrite_table, read_table, recover_partitions, write_staging
 from tidemark.sources.tables import (
     CAMPAIGN,
     CONVERSION,
@@ -245,7 +245,7 @@ def upsert_partitions(spark: SparkSession, table: GoldTable, gold_path: str, sta
     else:
         if affected is None:
             values = [r[0] for r in staged.select(pcol).distinct().collect()]
-            affected = F.col(pcol).isin(values) if values else F.lit(False)
+            affected = is_one_of(pcol, values)
         merged = upsert(target.where(affected), staged, table.keys)
     return commit_partitions(table.conform(merged), gold_path, pcol)
 

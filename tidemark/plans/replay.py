@@ -80,7 +80,9 @@ def load_schedule(engagement: DataFrame, conversion: DataFrame, campaign: DataFr
     fact_run = facts.groupBy("report_date").agg(_run_of(F.min("loaded_at"), c0).alias("fact_run"))
 
     cand = window_run.join(fact_run, "report_date", "left").select(
-        "report_date", F.greatest("window_run", "fact_run").alias("r")
+        "report_date",
+        # A date past the slowest source's end has no run, whatever the other sources hold.
+        F.when(F.col("window_run").isNotNull() & F.col("fact_run").isNotNull(), F.greatest("window_run", "fact_run")).alias("r"),
     ).withColumn("r", F.when(F.col("r") < n_runs, F.col("r")))
     later = Window.orderBy(F.col("report_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
     sched = cand.withColumn("__later_min", F.min("r").over(later)).where(

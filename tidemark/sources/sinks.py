@@ -21,7 +21,7 @@ import random
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 from pyspark.sql.utils import AnalysisException
@@ -73,18 +73,17 @@ def new_load_id() -> int:
 # ------------------------------------------------------------------- reading
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """Read a Parquet table folder, columns in ``schema`` order; None when it holds no table."""
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        df = reader.parquet(path)
-        if schema is None:
-            df.schema  # resolve now so a missing folder is reported here
-    except AnalysisException:
+    recover_table(spark, path)
+    if not path_exists(spark, path):
         return None
     if schema is not None:
-        if not path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # a folder without data files
             return None
-        df = df.select(*schema.fieldNames())
-    return df
+        raise
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -114,13 +113,8 @@ def write_staging(df: DataFrame, path: str, load_id: int | None = None) -> tuple
 
 
 # ------------------------------------------------------- partition commits
-# Options for writes into a folder no reader sees until it is swapped in: the
-# v2 output committer moves task files into place at task commit (one rename
-# less per file), and no success marker is needed.
-PENDING_WRITE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.algorithm.version": "2",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-}
+# No reader sees a pending folder until it is swapped in, so it needs no success marker.
+PENDING_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 READY = "_READY"
@@ -164,15 +158,6 @@ def recover_partitions(spark: SparkSession, table_path: str, partition_col: str
     return finished
 
 
-# Options for writes into a folder no reader sees until it is swapped in: the
-# v2 output committer moves task files into place at task commit (one rename
-# less per file); readiness is marked by the driver after the job succeeds.
-PENDING_WRITE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.algorithm.version": "2",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-}
-
-
 def commit_partitions(
     df: DataFrame, table_path: str, partition_col: str, run_id: str | None = None
 ) -> list[str]:
@@ -211,7 +196,31 @@ def commit_partitions(
     return _finish(spark, table_path, run_id, partition_col)
 
 
+def is_one_of(column: str, values: Sequence) -> Column:
+    """Whether a column has one of the values, NULL included."""
+    found = F.col(column).isin([v for v in values if v is not None])
+    return F.coalesce(found, F.lit(None in values))
+
+
 # ---------------------------------------------------- whole-table replacement
+def recover_table(spark: SparkSession, path: str) -> bool:
+    """Finish a replacement that stopped after the old version had been moved aside.
+
+    The old version moves only when the new one is complete, so its presence
+    beside a new version of the same run means that the new one is due.
+    """
+    if path_exists(spark, path):
+        return False
+    parent, _, name = path.rstrip("/").rpartition("/")
+    siblings = set(_list_dirs(spark, parent)) if parent else set()
+    for old in sorted(s for s in siblings if s.startswith(f"{name}.__replaced-")):
+        new = old.replace(".__replaced-", ".__next-")
+        if new in siblings:
+            _rename(spark, f"{parent}/{new}", path)
+            return True
+    return False
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None,
                   partition_by: Sequence[str] = (), coalesce_to: int | None = None) -> str:
     """Replace the contents of the folder ``path`` with ``df``, safely.
@@ -219,7 +228,9 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", options: dict
     The new version is written to a fresh sibling folder first (so ``df`` may
     be computed from ``path`` itself), then swapped in by two renames; the old
     version is kept aside as ``<path>.__replaced-<run>``.  A failure while
-    writing leaves the old version in place.  Returns the new version's path.
+    writing leaves the old version in place; one between the renames is made
+    good by ``recover_table`` before the next read or replacement.  Returns the
+    new version's path.
     """
     spark = df.sparkSession
     run_id = uuid.uuid4().hex[:12]
@@ -231,6 +242,7 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", options: dict
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staged)
+    recover_table(spark, path)
     if path_exists(spark, path):
         _rename(spark, path, f"{path.rstrip('/')}.__replaced-{run_id}")
     _rename(spark, staged, path)

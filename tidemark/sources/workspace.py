@@ -3,8 +3,8 @@
 Jobs write their tables under the shared folder the cluster names in
 ``spark.checkpoint.dir``; each run takes a fresh, uniquely named sub-folder so
 that reruns never collide and nothing has to be cleared.  Only when the
-session names no checkpoint folder (a local session, as in tests) is a fresh
-local folder created and registered as the checkpoint folder.
+session is local and names no checkpoint folder, as in tests, is a fresh local
+folder created and registered; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -46,6 +46,9 @@ def scratch_root(spark: SparkSession) -> str:
     """
     root = _configured_checkpoint_dir(spark)
     if not root:
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidemark-")
         try:
             spark.conf.set("spark.checkpoint.dir", root)

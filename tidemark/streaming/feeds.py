@@ -34,22 +34,22 @@ from tidemark.functions.instants import utc_midnight
 from tidemark.operators.current import current_rows
 from tidemark.operators.marts import delivery_performance
 from tidemark.plans.feed_typing import quarantine_rows, typed_feed
-from tidemark.sources.sinks import commit_partitions, read_table, recover_partitions
+from tidemark.sources.sinks import commit_partitions, is_one_of, read_table, recover_partitions
 from tidemark.sources.tables import CAMPAIGN, CONVERSION, ENGAGEMENT, ENTERPRISE, PRODUCT, SourceSpec
 from tidemark.operators.upsert import upsert
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, spec: SourceSpec,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over every ``<feed>.parquet`` file under ``landing_dir``."""
-    reader = (
-        spark.readStream.schema(spec.declared_schema)
-        .option("pathGlobFilter", f"{spec.name}.parquet")
-        .option("recursiveFileLookup", "true")
-    )
+    """A streaming DataFrame over every ``<feed>.parquet`` in ``landing_dir`` or up to two folders below.
+
+    Each may be a file or a folder of part files.
+    """
+    reader = spark.readStream.schema(spec.declared_schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing_dir)
+    feed = f"{spec.name}.parquet"
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{{{feed},*/{feed},*/*/{feed}}}")
 
 
 def _batch_dates(df: DataFrame, col: str = "report_date") -> list:
@@ -73,7 +73,7 @@ def merge_current_versions(batch: DataFrame, table_path: str, spec: SourceSpec,
     existing = read_table(spark, table_path, schema)
     if existing is not None:
         incoming = current_rows(
-            existing.where(F.col("report_date").isin(dates)).unionByName(incoming), spec.natural_key, spec.version_col
+            existing.where(is_one_of("report_date", dates)).unionByName(incoming), spec.natural_key, spec.version_col
         )
     commit_partitions(incoming, table_path, "report_date")
     return dates
@@ -158,7 +158,7 @@ def stream_line_totals(spark: SparkSession, landing_dir: str, root: str, checkpo
             df = read_table(spark, path, spec.declared_schema)
             if df is None:
                 return spark.createDataFrame([], spec.declared_schema)
-            return df.where(F.col("report_date").isin(dates))
+            return df.where(is_one_of("report_date", dates))
 
         e_cur, c_cur = day_rows(e_path, ENGAGEMENT), day_rows(c_path, CONVERSION)
         no_meta = spark.createDataFrame([], "report_date date, line_id bigint, campaign_id bigint, line_name string")
@@ -194,7 +194,7 @@ def stream_late_arrivals(spark: SparkSession, landing_dir: str, table_path: str,
             return
         recover_partitions(spark, table_path)
         existing = read_table(spark, table_path, rows.schema)
-        merged = rows if existing is None else upsert(existing.where(F.col("report_date").isin(dates)), rows, keys)
+        merged = rows if existing is None else upsert(existing.where(is_one_of("report_date", dates)), rows, keys)
         commit_partitions(merged, table_path, "report_date")
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
