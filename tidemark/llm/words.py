@@ -74,8 +74,8 @@ def hash_shingles(column: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarra
     """
     words, bounds, _ = hash_words(column)
     rolled = words.copy()
-    for k in range(1, size):
-        rolled[: len(words) - k] = _mix(rolled[: len(words) - k] * _MULTIPLIER + words[k:]) if len(words) > k else rolled[:0]
+    for k in range(1, min(size, len(words))):
+        rolled[: len(words) - k] = _mix(rolled[: len(words) - k] * _MULTIPLIER + words[k:])
     found = []
     for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
         if end - begin >= size:
