@@ -62,3 +62,15 @@ def test_presence_check_marks_empty_tables_missing(spark):
 def test_verification_window_defaults(spark):
     w = checks.verification_window(spark, dt.date(2024, 1, 30)).first()
     assert (w.start_dt, w.end_dt, w.report_dt) == (dt.date(2024, 1, 17), dt.date(2024, 1, 28), dt.date(2024, 1, 29))
+
+
+def test_gold_is_compared_with_its_sources_by_key_and_day(spark):
+    ddl, days = "report_date date, line_id bigint, clicks bigint", [dt.date(2026, 12, d) for d in range(1, 6)]
+    source = [(days[0], 1, 5), (days[0], None, None), (days[1], 1, 5), (days[1], 2, None), (days[2], 1, 5), (days[4], 1, 5)]
+    gold = [(days[0], 1, 5), (days[0], None, None), (days[1], 1, 6), (days[1], 2, 0), (days[1], None, 1), (days[4], 9, 9)]
+    rows = checks.compare_by_day(
+        spark.createDataFrame(source, ddl), spark.createDataFrame(gold, ddl), ("report_date", "line_id"), days[0], days[3]
+    ).collect()
+    assert sorted(tuple(r) for r in rows) == [
+        (days[0], 2, 0, 0, 0, "OK"), (days[1], 3, 0, 1, 2, "FAULT"), (days[2], 0, 1, 0, 0, "NO_ROWS"), (days[3], 0, 0, 0, 0, "NO_ROWS"),
+    ]

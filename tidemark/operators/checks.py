@@ -70,6 +70,39 @@ def reconcile(source: DataFrame, gold: DataFrame, keys: Sequence[str], measures:
     )
 
 
+def compare_by_day(source: DataFrame, gold: DataFrame, keys: Sequence[str], start_dt: _dt.date, end_dt: _dt.date,
+                   date_col: str = "report_date") -> DataFrame:
+    """How far a gold table is from what its sources give, for each day of an inclusive range.
+
+    Returns ``report_date, gold_rows, missing, extra, different, status``:
+    keys only in the sources, only in gold, and in both with any other column
+    unequal.  NULLs equal each other in keys and in columns.  Status is
+    ``NO_ROWS`` for a day without gold rows, else ``OK`` or ``FAULT``.
+    """
+    others = [c for c in source.columns if c not in keys]
+
+    def side(df: DataFrame, is_gold: bool) -> DataFrame:
+        inside = df.where(F.col(date_col).between(F.lit(start_dt), F.lit(end_dt)))
+        return inside.select(*keys, F.struct(*others).alias("__row"), F.lit(is_gold).alias("__gold"))
+
+    in_gold = F.col("__gold")
+    by_key = side(source, False).unionByName(side(gold, True)).groupBy(*keys).agg(
+        F.count_if(in_gold).alias("__g"), F.count_if(~in_gold).alias("__s"),
+        F.min("__row").alias("__low"), F.max("__row").alias("__high"),
+    )
+    both = (F.col("__g") > 0) & (F.col("__s") > 0)
+    by_day = by_key.groupBy(F.col(date_col).alias("report_date")).agg(
+        F.sum("__g").alias("gold_rows"), F.count_if(F.col("__g") == 0).alias("missing"),
+        F.count_if(F.col("__s") == 0).alias("extra"),
+        F.count_if(both & ~F.col("__low").eqNullSafe(F.col("__high"))).alias("different"),
+    )
+    counts = ("gold_rows", "missing", "extra", "different")
+    days = calendar_days(source.sparkSession, start_dt, end_dt).join(by_day, "report_date", "left")
+    filled = days.select("report_date", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+    faults = F.col("missing") + F.col("extra") + F.col("different")
+    return filled.withColumn("status", F.when(F.col("gold_rows") == 0, "NO_ROWS").when(faults == 0, "OK").otherwise("FAULT"))
+
+
 def data_presence_check(tables: Mapping[str, DataFrame], report_dt: _dt.date, date_col: str = "report_date") -> DataFrame:
     """Rows per table on the report date; ``MISSING`` when there are none."""
     frames = [

@@ -18,11 +18,14 @@ from tidemark.operators.current import current_source, current_source_measures
 from tidemark.operators.marts import DELIVERY_MEASURES, campaign_discrepancy
 from tidemark.operators.report import html_table as render_table
 from tidemark.operators.report import report_lines, report_sections
+from tidemark.operators.window import load_window
 from tidemark.plans import reporting
 from tidemark.plans.daily import fresh_warehouse, loaded_line_table
 from tidemark.plans.loads import (
     AGE_TABLE,
+    DATED_JOBS,
     GENDER_TABLE,
+    LINE_JOB,
     LINE_TABLE,
     METADATA_TABLE,
     SKU_TABLE,
@@ -32,6 +35,7 @@ from tidemark.plans.loads import (
 from tidemark.sources.sinks import path_exists, write_report_text
 from tidemark.sources.tables import CAMPAIGN, CONVERSION, ENGAGEMENT, SourceTables
 from tidemark.functions.ordering import with_row_numbers
+from tidemark.sources.workspace import scratch_root
 
 LINE_KEYS = ("report_date", "line_id")
 
@@ -155,6 +159,37 @@ def default_as_of(spark: SparkSession, data_dir: str) -> _dt.date:
     return latest + _dt.timedelta(days=1)
 
 
+def verify_warehouse(spark: SparkSession, tables: SourceTables, warehouse: Warehouse, start_dt: _dt.date,
+                     end_dt: _dt.date, report_dt: _dt.date, report_path: str) -> DataFrame:
+    """Check the gold tables of an existing warehouse against their sources; nothing is reloaded or changed.
+
+    Returns one row per dated gold table and day from ``start_dt`` to
+    ``report_dt`` (see :func:`tidemark.operators.checks.compare_by_day`).  The
+    report written to ``report_path`` has these rows, the tables' row counts
+    on ``report_dt``, and engagement against conversion rows for each day
+    from ``start_dt`` to ``end_dt``.  All dates are inclusive.
+    """
+    scratch_root(spark)
+    before, after = start_dt - _dt.timedelta(days=1), report_dt + _dt.timedelta(days=1)
+    gold, found = gold_tables(spark, warehouse), None
+    for name, job in DATED_JOBS.items():
+        expected = job.table.conform(job.build(tables, before, after))
+        days = checks.compare_by_day(expected, gold[name], job.table.keys, start_dt, report_dt)
+        days = days.select(F.lit(name).alias("table_name"), "*")
+        found = days if found is None else found.unionByName(days)
+    found = found.checkpoint()
+    daily = checks.window_check(
+        spark, current_source_measures(tables.engagement, ENGAGEMENT, []),
+        current_source_measures(tables.conversion, CONVERSION, []), start_dt, end_dt,
+    )
+    write_report(spark, [
+        (f"Gold against sources, {start_dt} to {report_dt}", render_table(found, ["table_name", "report_date"])),
+        (f"Data presence on {report_dt}", render_table(checks.data_presence_check(gold, report_dt), ["table_name"])),
+        (f"Engagement vs conversion rows, {start_dt} to {end_dt}", render_table(daily, ["report_date"])),
+    ], report_path)
+    return found
+
+
 def verification_report(spark: SparkSession, data_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """The daily verification run over freshly loaded gold, as report lines read back from the file.
 
@@ -168,7 +203,9 @@ def verification_report(spark: SparkSession, data_dir: str, as_of: _dt.date | No
     as_of = as_of or default_as_of(spark, data_dir)
     dates = checks.verification_window(spark, as_of).first()
     gold = gold_tables(spark, wh)
-    source_line = reporting.line_performance(spark, data_dir).where(F.col("report_date") < dates.report_dt)
+    # Days that the line load isn't due to have loaded yet are no differences.
+    due = load_window(spark, None, LINE_JOB.probes(tables)).first().end_date
+    source_line = reporting.line_performance(spark, data_dir).where(F.col("report_date") < F.least(F.lit(dates.report_dt), F.lit(due)))
     recon = reconcile_line_table(source_line, gold["line"]).where(F.col("status") != "OK")
     presence = checks.data_presence_check(gold, dates.report_dt)
     meta = checks.metadata_check(gold["line"], tables.campaign, dates.report_dt)
