@@ -122,36 +122,38 @@ def log_likelihoods(classes: np.ndarray, bounds: np.ndarray, model: HiddenMarkov
     """
     states = len(model.start)
     found = np.zeros(len(bounds) - 1)
+    into, back = np.ascontiguousarray(model.move.T), np.ascontiguousarray(model.move)
     for chosen, active in _in_step(bounds):
-        begin, forward, scales = bounds[chosen], [], []
-        state = np.broadcast_to(model.start, (len(chosen), states))
-        for step, n in enumerate(active):
-            state = (state[:n] @ model.move if step else state) * model.emit[classes[begin[:n] + step]]
-            scale = state.sum(1)
-            state = state / scale[:, None]
-            found[chosen[:n]] += np.log(scale)
-            if expected is not None:
-                forward.append(state)
-                scales.append(scale)
+        # One column for each token: first all texts' first tokens, then all second ones, and so on.
+        ends = np.cumsum(active)
+        begins = ends - active
+        text = np.arange(ends[-1]) - np.repeat(begins, active)
+        kinds = classes[bounds[chosen][text] + np.repeat(np.arange(len(active)), active)]
+        emit = np.ascontiguousarray(model.emit[kinds].T)
+        forward, scales = np.empty_like(emit), np.empty(ends[-1])
+        spans = list(zip(begins.tolist(), ends.tolist(), strict=True))
+        state = np.repeat(model.start[:, None], len(chosen), 1)
+        for step, (begin, end) in enumerate(spans):
+            if step:
+                state = into @ state[:, : end - begin]
+            state *= emit[:, begin:end]
+            scale = np.add.reduce(state, 0, out=scales[begin:end])
+            state = np.divide(state, scale, out=forward[:, begin:end])
+        found[chosen] = np.bincount(text, np.log(scales), len(chosen))
         if expected is None:
             continue
         starts, moves, emits = _unpack(expected, states)
-        after = np.ones((0, states))
-        for step in range(len(active) - 1, -1, -1):
-            n, behind = active[step], np.ones((active[step], states))
-            if len(after):
-                m = len(after)
-                weighted = after * model.emit[classes[begin[:m] + step + 1]] / scales[step + 1][:, None]
-                behind[:m] = weighted @ model.move.T
-                moves += (forward[step][:m].T @ weighted) * model.move
-            share = forward[step] * behind
-            forward[step] = share
-            after = behind
-        starts += forward[0].sum(0)
-        places = np.concatenate([begin[:n] + step for step, n in enumerate(active)])
-        shares, kinds = np.concatenate(forward), classes[places]
+        emit /= scales
+        behind = np.ones_like(emit)
+        for (before, _), (begin, end) in zip(spans[-2::-1], spans[:0:-1], strict=True):
+            weighted = np.multiply(emit[:, begin:end], behind[:, begin:end], out=emit[:, begin:end])
+            behind[:, before : before + end - begin] = back @ weighted
+        later = np.arange(ends[0], ends[-1])
+        moves += (forward[:, later - np.repeat(active[:-1], active[1:])] @ emit[:, ends[0] :].T) * model.move
+        shares = np.multiply(forward, behind, out=forward)
+        starts += shares[:, : ends[0]].sum(1)
         for state in range(states):
-            emits[:, state] += np.bincount(kinds, shares[:, state], len(emits))
+            emits[:, state] += np.bincount(kinds, shares[state], len(emits))
     return found
 
 
@@ -175,6 +177,21 @@ def first_guess(frequencies: np.ndarray, states: int) -> HiddenMarkovModel:
     return HiddenMarkovModel(np.full(states, 1 / states), move, emits / emits.sum(0))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], at_once: int = 4_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Encoded texts as (classes, bounds), joined up to about ``at_once`` tokens so that long texts go in step with others."""
+    classes, lengths, held = [], [], 0
+    for batch in batches:
+        for coded, bounds in zip(batch.column("classes"), batch.column("bounds"), strict=True):
+            classes.append(np.frombuffer(coded.as_buffer(), np.uint16))
+            lengths.append(np.diff(np.frombuffer(bounds.as_buffer(), np.int64)))
+            held += len(classes[-1])
+            if held >= at_once:
+                yield np.concatenate(classes), np.concatenate(([0], *lengths)).cumsum()
+                classes, lengths, held = [], [], 0
+    if held:
+        yield np.concatenate(classes), np.concatenate(([0], *lengths)).cumsum()
+
+
 def _train(docs: DataFrame, vocabulary: Vocabulary, settings: LanguageModelSettings) -> HiddenMarkovModel:
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(vocabulary)
@@ -196,9 +213,8 @@ def _train(docs: DataFrame, vocabulary: Vocabulary, settings: LanguageModelSetti
 
         def expect(batches: Iterator[pa.RecordBatch], now=now) -> Iterator[pa.RecordBatch]:
             expected = np.zeros(size)
-            for batch in batches:
-                for classes, bounds in zip(batch.column("classes"), batch.column("bounds"), strict=True):
-                    log_likelihoods(np.frombuffer(classes.as_buffer(), np.uint16), np.frombuffer(bounds.as_buffer(), np.int64), now.value, expected)
+            for classes, bounds in _gathered(batches):
+                log_likelihoods(classes, bounds, now.value, expected)
             yield partial_sums(expected)
 
         model = _normalised(total_sums(encoded.mapInArrow(expect, PARTIAL_SUMS), size), states)
