@@ -16,6 +16,8 @@ SOURCE_TABLES = (
     "campaign_data",
     "program_spend",
     "enterprise_spend",
+    "partner_engagement",
+    "partner_conversions",
     "fiscal_calendar",
 )
 

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import analytics as A
 from tidemark.operators.current import current_source, current_source_measures
-from tidemark.operators.marts import MONEY, PRODUCT_MONEY, SPEND_MONEY, delivery_measures, with_fiscal_calendar
+from tidemark.functions.casts import cast_date_lenient
+from tidemark.operators.marts import DELIVERY_MEASURES, MEASURE_TYPES, MONEY, PRODUCT_MONEY, SPEND_MONEY, delivery_measures, with_fiscal_calendar
+from tidemark.plans.daily import fresh_warehouse
 from tidemark.plans.loads import typed_current_products
 from tidemark.plans.reporting import current_delivery
-from tidemark.sources.tables import CAMPAIGN, ENGAGEMENT, ENTERPRISE, SourceTables
+from tidemark.sources.sinks import overwrite_table, read_table
+from tidemark.sources.tables import CAMPAIGN, ENGAGEMENT, ENTERPRISE, PRODUCT, SourceTables
 
 
 def line_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,3 +174,48 @@ def budget_overspend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("__first.budget").alias("budget"),
         F.col("days_over").cast("bigint").alias("days_over"),
     )
+
+
+AUDIENCE = ("age_band", "gender", "device_type")
+
+
+def audience_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery per fiscal month for every combination of age band, gender and device, with all subtotals.
+
+    Facts are summed per day and audience first, so the subtotals are taken
+    over a few rows per day and a busy audience is combined before the shuffle.
+    """
+    e, c, _ = current_delivery(spark, data_dir)
+    daily = delivery_measures(e, c, ["report_date", *AUDIENCE])
+    months = with_fiscal_calendar(daily, SourceTables(spark, data_dir).fiscal_calendar, columns=("fiscal_year", "fiscal_month"))
+    clean = months.withColumns({d: F.lower(F.trim(d)) for d in AUDIENCE})
+    period = ["fiscal_year", "fiscal_month"]
+    subsets = [[*period, *[d for i, d in enumerate(AUDIENCE) if chosen >> i & 1]] for chosen in range(2 ** len(AUDIENCE))]
+    grouped_by = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in AUDIENCE])
+    sums = [F.sum(m).cast(MEASURE_TYPES[m]).alias(m) for m in DELIVERY_MEASURES]
+    totals = clean.groupingSets(subsets, *period, *AUDIENCE).agg(grouped_by.alias("grouped_by"), *sums)
+    return totals.select(*period, "grouped_by", *AUDIENCE, *DELIVERY_MEASURES)
+
+
+def product_catalog(products: DataFrame) -> DataFrame:
+    """One row per product of the current feed rows: its most frequent title and the dates it first and last sold.
+
+    Titles are counted per product and text before the product's rows meet,
+    so a popular product is one row per title there.
+    """
+    title = F.trim("sku_title")
+    sold = F.when(F.col("units") > 0, cast_date_lenient(F.col("report_date")))
+    titles = products.select("sku_id", F.when(title != "", title).alias("title"), sold.alias("sold")).groupBy("sku_id", "title").agg(
+        F.count("*").alias("n"), F.min("sold").alias("first_sold"), F.max("sold").alias("last_sold")
+    )
+    best = F.max(F.when(F.col("title").isNotNull(), F.struct("n", "title")))
+    return titles.groupBy("sku_id").agg(
+        best["title"].alias("sku_title"), F.min("first_sold").alias("first_sold"), F.max("last_sold").alias("last_sold")
+    )
+
+
+def build_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the product table by the catalog of the delivered product feed; read it back."""
+    path = fresh_warehouse(spark, "catalog").gold("product_catalog")
+    overwrite_table(product_catalog(current_source(SourceTables(spark, data_dir).product, PRODUCT)), path)
+    return read_table(spark, path)

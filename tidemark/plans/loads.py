@@ -365,14 +365,14 @@ def run_daily_load(spark: SparkSession, tables: SourceTables, warehouse: Warehou
     configured order, and no later wave starts.  Returns one status row per
     job, in order.
     """
+    unknown = [n for n in jobs if not any(n in w for w in DAILY_WAVES)]
+    if unknown:
+        raise ValueError(f"unknown job: {unknown[0]}")
     statuses: dict[str, dict] = {}
     for wave in DAILY_WAVES:
         names = [n for n in jobs if n in wave]
         if names:
             statuses.update(_run_wave(spark, names, tables, warehouse))
-    unknown = [n for n in jobs if not any(n in w for w in DAILY_WAVES)]
-    if unknown:
-        raise ValueError(f"unknown job: {unknown[0]}")
     return status_frame(spark, [statuses[n] for n in jobs])
 
 
