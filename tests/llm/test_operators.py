@@ -55,6 +55,18 @@ def test_packing_wastes_little_when_lengths_are_mixed():
     assert sum(sizes) / sum(n for n, _ in packed) > 0.95
 
 
+def test_packing_opens_the_length_that_is_cheapest_when_filled():
+    packed = pack_lengths([700] * 51)
+    assert [(n, len(own)) for n, own in packed] == [(4096, 5)] * 10 + [(1024, 1)]
+    settings = PackingSettings()
+    draw = random.Random(2)
+    sizes = [draw.randint(600, 1500) for _ in range(2000)]
+    packed = pack_lengths(sizes, settings)
+    assert sorted(i for _, own in packed for i in own) == list(range(2000))
+    assert all(n == min(m for m in settings.lengths if m >= sum(sizes[i] for i in own)) for n, own in packed)
+    assert sum(settings.cost(n) for n, _ in packed) / sum(sizes) < 1.12
+
+
 def test_forward_recursion_equals_the_sum_over_all_paths():
     draw = np.random.default_rng(0)
     norm = lambda x, axis: x / x.sum(axis, keepdims=True)

@@ -1,10 +1,8 @@
 """Packs tokenised documents into training sequences of several permitted lengths.
 
-Documents are cut to the longest permitted length, and the pieces, longest
-first, go into the open sequence that they fill best.  A piece that fits
-nowhere opens the permitted length with the least cost per token it is likely
-to hold; at the end each sequence shrinks to the shortest length that holds
-its contents.
+Documents are cut to the longest permitted length.  The longest piece left
+opens the next sequence: every permitted length that holds it is filled from
+the pieces left, and the one with the least cost per token in it is kept.
 """
 
 from __future__ import annotations
@@ -42,36 +40,33 @@ class PackingSettings:
 def pack_lengths(sizes: Sequence[int], settings: PackingSettings = PackingSettings()) -> list[tuple[int, list[int]]]:
     """Pack pieces, none longer than the longest permitted length, as (length, piece numbers).
 
-    Ties go to the piece and the sequence that came first.
+    Each length is filled with the longest piece that fits, again and again,
+    so a sequence is closed when it is made: nothing left would fit into it.
+    Contents that fit a shorter length are also what that length is filled
+    with, at less cost, so every sequence has the shortest length for its
+    contents.  Ties go to the shorter length and to the piece that came first.
     """
-    lengths = sorted(settings.lengths)
-    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
-    left = sum(sizes)
-    contents: list[list[int]] = []
-    open_with: dict[int, list[int]] = {}  # free tokens -> sequences
-    rooms = 0  # bit r is set if a sequence has r free tokens
-    for piece in order:
-        size = sizes[piece]
-        fitting = rooms >> size
-        if fitting:
-            room = size + (fitting & -fitting).bit_length() - 1
-            same = open_with[room]
-            sequence = same.pop()
-            if not same:
-                rooms ^= 1 << room
-        else:
-            # What is left is no longer than this piece, so it can fill up any length it suffices for.
-            room = min((n for n in lengths if n >= size), key=lambda n: settings.cost(n) / min(n, left))
-            sequence = len(contents)
-            contents.append([])
-        contents[sequence].append(piece)
-        left -= size
-        room -= size
-        if room:
-            if not open_with.setdefault(room, []):
-                rooms |= 1 << room
-            open_with[room].append(sequence)
-    return [(next(n for n in lengths if n >= sum(sizes[i] for i in own)), own) for own in contents]
+    left: dict[int, list[int]] = {}  # size -> pieces, the first one last
+    for i in reversed(range(len(sizes))):
+        left.setdefault(sizes[i], []).append(i)
+    there = sum(1 << size for size in left)  # bit s is set if a piece of s tokens is left
+
+    def filling(length: int) -> tuple[int, list[tuple[int, int]]]:
+        """Tokens placed, and how many pieces of which size."""
+        room, taken = length, []
+        while fitting := there & ((1 << min(room, taken[-1][0] - 1 if taken else room) + 1) - 1):
+            size = fitting.bit_length() - 1
+            taken.append((size, min(len(left[size]), room // size)))
+            room -= size * taken[-1][1]
+        return length - room, taken
+
+    packed = []
+    while there:
+        tried = [(n, *filling(n)) for n in sorted(settings.lengths) if n >= there.bit_length() - 1]
+        length, _, taken = min(tried, key=lambda t: settings.cost(t[0]) / t[1])
+        packed.append((length, [left[size].pop() for size, n in taken for _ in range(n)]))
+        there -= sum(1 << size for size, _ in taken if not left[size])
+    return packed
 
 
 def _slices(text: str, size: int) -> list[str]:
