@@ -153,6 +153,16 @@ def test_personal_data_equals_the_plain_patterns_and_contexts_add_to_it(spark):
     assert clean[0] == "[EMAIL][EMAIL] z@q..r" and clean[len(texts) - 1] == "reach [IDENTIFIER]" and clean[4] is None
 
 
+def test_emails_without_digits_reveal_identifiers(spark):
+    # Made-up addresses and account numbers; one number follows an email in place of a word.
+    texts = [*[f"reach <{word}@mail.example.com>, please" for word in WORDS], "reach AC-2291-7730-X", "@all reach a@b",
+             *[f"desk@example.com 10.0.0.{i}" for i in range(12)], "desk@example.com AC-5518-2046-Y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    spans = {texts[r.doc_id]: r.spans for r in personal_data_digests(docs).collect()}
+    assert spans["reach AC-2291-7730-X"] == "identifier:6:20" and spans["@all reach a@b"] == ""
+    assert spans["desk@example.com AC-5518-2046-Y"] == "email:0:16,identifier:17:31"
+
+
 def test_classifiers_score_all_rows_and_learn_from_others(spark, odd_docs):
     rows = [(i, _said(i, 60) + (" you utter nitwit" if i % 2 else "") + (" %%%$$$" * 9 if i % 3 == 0 else "")) for i in range(100, 500)]  # a made-up insult and junk
     docs = odd_docs.unionByName(spark.createDataFrame(rows, DOCS))

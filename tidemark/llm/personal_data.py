@@ -1,8 +1,8 @@
 r"""Finds personal data: by pattern, and by the wording that surrounds what the patterns found.
 
 Emails, IP addresses, card and phone numbers are found by pattern.  They seed
-a graph of contexts (the word before) and the number-bearing strings seen in
-them.  A context is as reliable as the strings it is seen with, and a string
+a graph of contexts (the word before) and the emails and number-bearing strings
+seen in them.  A context is as reliable as the strings it is seen with, and a string
 as reliable as its contexts; after a few rounds, strings that the patterns
 missed but that stand in reliable contexts are found as ``identifier``.
 """
@@ -28,7 +28,9 @@ _PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = (*_PATTERNS, "identifier")
-_CANDIDATE = rf"{_PATTERNS['phone']}|{_PATTERNS['card']}|(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# Strings with an email count even without a digit, so that all the patterns' matches are seeds.
+_WITH_EMAIL = r"(?<!\S)\S*?[A-Za-z0-9._%+-]@[A-Za-z0-9-]++\.[A-Za-z0-9-]\S*+"
+_CANDIDATE = rf"{_PATTERNS['phone']}|{_PATTERNS['card']}|(?<!\S)[^\s0-9]*+[0-9]\S*+|{_WITH_EMAIL}"
 _SPANS = "array<struct<start:int,rank:int,end:int>>"
 
 
@@ -119,7 +121,9 @@ def _pattern_spans(docs: DataFrame) -> DataFrame:
     rows = rows.select("doc_id", "text", "text_key", F.array_sort(F.concat(*spans)).alias("spans"))
     rows = _with_matches(rows, "near", _CANDIDATE)
     last_word = lambda text: F.lower(F.element_at(F.split(F.regexp_replace(F.right(text, F.lit(80)), r"\s+$", ""), r"\s+"), -1))
-    contexts = F.transform(F.slice("near_between", 1, F.size("near")), last_word)
+    # An email without a digit is also the context of what follows it.
+    before = F.concat(F.array(F.lit("")), F.transform("near", lambda m: F.when(m.rlike("[0-9]"), "").otherwise(m)))
+    contexts = F.transform(F.zip_with(F.slice(before, 1, F.size("near")), F.slice("near_between", 1, F.size("near")), lambda b, t: F.concat(b, t)), last_word)
     values = F.zip_with("near", "near_starts", lambda m, start: F.struct(m.alias("value"), start.alias("start")))
     candidates = F.zip_with(contexts, values, lambda c, v: F.struct(c.alias("context"), v["value"].alias("value"), v["start"].alias("start")))
     return rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_key", "spans", F.when(F.size("near") > 0, candidates).alias("candidates"))
