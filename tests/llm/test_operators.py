@@ -19,7 +19,7 @@ from tidemark.llm.packing import PackingSettings, pack_documents, pack_lengths
 from tidemark.llm.personal_data import personal_data_digests, redact_personal_data
 from tidemark.llm.quality import document_quality
 from tidemark.llm.toxicity import document_toxicity
-from tidemark.llm.urls import UrlRule, judge_urls
+from tidemark.llm.urls import UrlRule, judge_urls, page_links
 
 DOCS = "doc_id long, text string"
 WORDS = "the of and river stone light paper cloud green seven market winter".split()
@@ -217,3 +217,23 @@ def test_components_and_passed_on_blocks(spark):
     rules = (UrlRule("block", "bad.org"), UrlRule("allow", "ok.net"), UrlRule("block", "ok.net", "/z"))
     rows = {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, targets, rules).collect()}
     assert rows == {0: ("bad.org/", "block"), 1: (None, "block"), 2: ("ok.net/", "allow"), 3: ("ok.net/z", "block"), 4: (None, "allow"), 5: (None, "allow"), 6: (None, "allow")}
+
+
+def test_declared_links_are_resolved_against_the_page(spark):
+    refresh = '<meta http-equiv="refresh" content="0; url=%s">'
+    cases = [  # made-up pages
+        ("http://a.io/x/y?q=1", "moved.html", "http://a.io/x/moved.html"), ("http://a.io/x/y", "../z/./w?b=1&amp;c=2", "http://a.io/z/w?b=1&c=2"),
+        ("http://a.io", "z", "http://a.io/z"), ("http://a.io/x/y", "../../..", "http://a.io/"), ("http://a.io/x/y?q=1", "?q=2", "http://a.io/x/y?q=2"),
+        ("http://a.io/x/", "/w/../v#top", "http://a.io/v#top"), ("http://a.io/x", "//b.io/v", "http://b.io/v"), ("http://a.io/x", "mailto:me", None),
+    ]
+    pages = spark.createDataFrame([(url, refresh % target) for url, target, _ in cases], "url string, html string")
+    assert sorted(map(tuple, page_links(pages).collect())) == sorted((url, full) for url, _, full in cases if full)
+
+
+def test_blocks_pass_on_by_query_and_never_through_missing_addresses(spark):
+    urls = ["http://a.io/view?id=1", "http://a.io/view?id=2", "http://c.io/", "http://d.io/old?x=1", "http://d.io/old?x=2"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    links = [(urls[0], "http://bad.org/"), (None, "http://bad.org/"), ("nothing", "http://bad.org/"), (None, urls[2]), ("nothing", urls[2]),
+             ("http://d.io/old", "http://bad.org/"), (urls[4], "http://d.io/new")]
+    found = judge_urls(pages, spark.createDataFrame(links, "url string, target string"), (UrlRule("block", "bad.org"),))
+    assert {r.page_id: r.verdict for r in found.collect()} == {0: "block", 1: "allow", 2: "allow", 3: "block", 4: "allow"}

@@ -33,8 +33,9 @@ PRODUCTION_RULES = (
     UrlRule("block", "net", "/fr/"),
 )
 
-_ADDRESS = "(?s)^.*?://([^/?#]*)([^?#]*)"
+_ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\?[^#]+)?"
 _REMOTE = r"(?i)^\s*https?://"
+_OTHER_SCHEME = "(?i)^[a-z][a-z0-9+.-]*:"
 _LINK_TAG = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
 _REFRESH_TAG = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
 
@@ -53,6 +54,11 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _ADDRESS, 2), F.lit(""))
 
 
+def url_query(url: Column) -> Column:
+    """The query with its question mark; empty where there is none."""
+    return F.coalesce(F.regexp_extract(url, _ADDRESS, 3), F.lit(""))
+
+
 def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
     """The longest fitting rule as (rule, verdict), or null; of equally long ones allow wins."""
     choice = F.lit(None).cast("struct<rule:string,verdict:string>")
@@ -62,11 +68,29 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return choice
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that starts with a slash, its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)\z", "$1/"), "/")
+    taken = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == ".", done).when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).otherwise(F.array_append(done, step))
+    ))
+    return F.concat(F.lit("/"), F.array_join(taken, "/"))
+
+
+def _resolved(target: Column, url: Column) -> Column:
+    """A target without scheme and host, as a full address on the page's host."""
+    path, rest = F.regexp_extract(target, "^[^?#]*", 0), F.regexp_extract(target, "[?#].*", 0)
+    folder = F.regexp_replace(F.concat(F.lit("/"), F.regexp_replace(url_path(url), "^/", "")), r"[^/]*\z", "")
+    page = F.concat(url_path(url), F.when(rest.startswith("?"), "").otherwise(url_query(url)))
+    full = F.when(path == "", page).when(path.startswith("/"), _without_dots(path)).otherwise(_without_dots(F.concat(folder, path)))
+    return F.concat(F.lit("http://"), url_host(url), full, rest)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(url, target) for the canonical link and the refresh redirect that a page's html declares.
 
-    Relative targets are resolved against the page's host when they start with
-    a slash, and dropped otherwise.
+    Relative targets are resolved against the page's URL; those of other
+    schemes than http and https are dropped.
     """
     tags = F.array(
         F.regexp_extract(F.regexp_extract("html", _LINK_TAG, 0), r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1),
@@ -74,16 +98,18 @@ def page_links(pages: DataFrame) -> DataFrame:
     )
     declared = F.lower("html").contains("canonical") | F.lower("html").contains("refresh")
     found = pages.where(declared).select("url", F.explode(tags).alias("target")).where("target <> ''")
+    found = found.withColumn("target", F.regexp_replace("target", "(?i)&(amp|#38|#x26);", "&"))
     absolute = (
         F.when(F.col("target").rlike(_REMOTE), F.col("target"))
         .when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-        .when(F.col("target").startswith("/"), F.concat(F.lit("http://"), url_host(F.col("url")), "target"))
+        .when(~F.col("target").rlike(_OTHER_SCHEME), _resolved(F.col("target"), F.col("url")))
     )
     return found.select("url", absolute.alias("target")).where("target is not null")
 
 
 def _address(url: Column) -> Column:
-    return F.concat(url_host(url), url_path(url))
+    """Host, path and query; null without a host, as such URLs have nothing in common."""
+    return F.when(url_host(url) != "", F.concat(url_host(url), url_path(url), url_query(url)))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[UrlRule] = PRODUCTION_RULES) -> DataFrame:
@@ -93,22 +119,27 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[UrlRule] = PR
     decision of the addresses that ``links`` (url, target) connect it to,
     directly or through others: block if a rule blocks any of them, unless a
     rule allows one, since an explicit allow outranks a passed-on block.  All
-    else is allowed.  Two URLs that differ in scheme, query or fragment alone
-    share an address.  Null URLs have an empty host and path.
+    else is allowed.  Two URLs that differ in scheme or fragment alone share an
+    address.  One with a query that no link names takes the decision of the
+    same address without it.  Null URLs have an empty host and path.
     """
     nodes = connected_components(links.select(_address(F.col("url")).alias("a"), _address(F.col("target")).alias("b")), "a", "b")
-    known = matching_rule(F.substring_index("node", "/", 1), F.expr("substring(node, length(substring_index(node, '/', 1)) + 1)"), rules).verdict
+    known = matching_rule(F.regexp_extract("node", "^[^/?]*", 0), F.regexp_extract("node", "^[^/?]*([^?]*)", 1), rules).verdict
     passed_on = nodes.groupBy("component").agg(
         F.max(F.coalesce(known == "block", F.lit(False))).alias("blocked"), F.max(F.coalesce(known == "allow", F.lit(False))).alias("allowed")
-    ).where("blocked and not allowed")
-    blocked = nodes.join(passed_on, "component").select(F.col("node").alias("_alias"), F.lit("block").alias("_passed_on"))
+    )
+    verdict = F.when(F.col("blocked") & ~F.col("allowed"), "block").otherwise("allow")
+    linked = nodes.join(passed_on, "component").select("node", verdict.alias("passed_on")).checkpoint()
     own = pages.drop("host", "path", "rule", "verdict").withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     own = own.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
     # Pages with a rule need no alias, so a popular address of theirs is not looked up.
-    alias = F.when(F.col("_rule").isNull(), F.concat("host", "path"))
-    return own.join(blocked, alias == F.col("_alias"), "left").withColumns({
-        "rule": F.col("_rule.rule"), "verdict": F.coalesce("_rule.verdict", "_passed_on", F.lit("allow")),
-    }).drop("_rule", "_alias", "_passed_on")
+    alias = F.when(F.col("_rule").isNull(), _address(F.col("url")))
+    bare = F.when(F.col("_rule").isNull() & (url_query(F.col("url")) != ""), F.concat("host", "path"))
+    for name, address in (("_own", alias), ("_bare", bare)):
+        own = own.join(linked.select(F.col("node").alias(f"{name}_node"), F.col("passed_on").alias(name)), address == F.col(f"{name}_node"), "left")
+    return own.withColumns({
+        "rule": F.col("_rule.rule"), "verdict": F.coalesce("_rule.verdict", "_own", "_bare", F.lit("allow")),
+    }).drop("_rule", "_own", "_own_node", "_bare", "_bare_node")
 
 
 def page_verdicts(pages: DataFrame) -> DataFrame:
