@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -59,6 +60,17 @@ def test_line_totals_do_not_depend_on_batch_boundaries(spark, sf001, landing, tm
     assert_same_rows(got, [tuple(r) for r in want.collect()])
 
 
+def test_feeds_are_found_at_any_depth_and_apart_from_others(spark, sf001, landing, tmp_path):
+    _land_in_parts(sf001, ENGAGEMENT.name, os.path.join(landing, "2026", "12", "31"), 1)
+    _land_in_parts(sf001, ENGAGEMENT.name, os.path.join(landing, "2027", "01", "01", f"{ENGAGEMENT.name}.parquet"), 1)
+    os.makedirs(os.path.join(landing, "other"))
+    # Another feed's file, with a column of the same name and another type.
+    pq.write_table(pa.table({"line_id": ["text"]}), os.path.join(landing, "other", f"x_{ENGAGEMENT.name}.parquet"))
+    query = feeds.read_feed_stream(spark, landing, ENGAGEMENT).writeStream.format("parquet").option("path", str(tmp_path / "out"))
+    query.option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start().awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2 * SourceTables(spark, sf001).engagement.count()
+
+
 def test_late_arrival_counts_across_restarts(spark, sf001, landing, tmp_path):
     table, ckpt = str(tmp_path / "late"), str(tmp_path / "ckpt")
     for part in range(3):

@@ -41,15 +41,17 @@ from tidemark.operators.upsert import upsert
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, spec: SourceSpec,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over every ``<feed>.parquet`` in ``landing_dir`` or up to two folders below.
+    """A streaming DataFrame over every ``<feed>.parquet`` in ``landing_dir``, however many folders below.
 
-    Each may be a file or a folder of part files.
+    Each may be a file or a folder of part files.  All files below
+    ``landing_dir`` are listed and count towards ``max_files_per_trigger``;
+    those of other feeds are left out by their path, without being opened.
     """
     reader = spark.readStream.schema(spec.declared_schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    feed = f"{spec.name}.parquet"
-    return reader.parquet(f"{landing_dir.rstrip('/')}/{{{feed},*/{feed},*/*/{feed}}}")
+    path = F.concat(F.col("_metadata.file_path"), F.lit("/"))
+    return reader.parquet(landing_dir).where(path.contains(f"/{spec.name}.parquet/"))
 
 
 def _batch_dates(df: DataFrame, col: str = "report_date") -> list:
