@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.llm.alignment import align_tokenizers
 from tidemark.llm.decontamination import benchmark_hits
 from tidemark.llm.language_model import document_scores
 from tidemark.llm.near_copies import near_copy_classes
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.personal_data import personal_data_digests
 from tidemark.llm.quality import document_quality
+from tidemark.llm.token_counts import count_tokens
 from tidemark.llm.toxicity import document_toxicity
 from tidemark.llm.urls import page_verdicts
 
@@ -56,3 +58,13 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every page's URL is allowed or blocked."""
     return page_verdicts(read_table(spark, data_dir, "pages"))
+
+
+def match_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary match in every document."""
+    return align_tokenizers(read_table(spark, data_dir, "documents"))
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens every document has, and whether that is over a context's limit."""
+    return count_tokens(read_table(spark, data_dir, "documents"))

@@ -8,6 +8,8 @@ chance of 2**-64.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -37,6 +39,19 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def text_parts(column: pa.Array, most_bytes: int = 1 << 22) -> Iterator[tuple[int, pa.Array]]:
+    """(first row, rows) for consecutive parts of a text column, of at most ``most_bytes`` or one text each.
+
+    Work on one part at a time is bounded in memory however long the texts are.
+    """
+    _, bounds = text_bytes(column)
+    at = 0
+    while at < len(column):
+        end = max(int(np.searchsorted(bounds, bounds[at] + most_bytes, side="right")) - 1, at + 1)
+        yield at, column.slice(at, end - at)
+        at = end
+
+
 def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every word's hash, each text's bounds among them, and each word's last two bytes."""
     data, texts = text_bytes(column)
