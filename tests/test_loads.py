@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.plans import daily, reporting
 from tidemark.plans.daily import fresh_warehouse
 from tidemark.plans.loads import AGE_JOB, GENDER_JOB, LINE_JOB, LINE_TABLE, incremental_load, run_daily_load
+from tidemark.sources.sinks import read_table
 from tidemark.sources.tables import SourceTables
 
 
@@ -101,8 +102,15 @@ def test_failed_cast_stops_the_remaining_jobs(spark, sf001, monkeypatch):
     bad = loads.LoadJob("age", loads.AGE_TABLE, LINE_JOB.probes, failing_build)
     monkeypatch.setitem(loads.DATED_JOBS, "age", bad)
     wh = fresh_warehouse(spark, "t-fail")
+    statuses = []
     with pytest.raises(Exception, match="cannot cast"):
-        run_daily_load(spark, SourceTables(spark, sf001), wh)
+        run_daily_load(spark, SourceTables(spark, sf001), wh, report=statuses.append)
+    assert [s["status"] for s in statuses] == ["loaded", "loaded", "failed", *["not_run"] * 4]
+    # Later jobs were already under way, yet neither staging nor gold shows them.
+    for job in ("age", "gender", "sku"):
+        assert wh.read(spark, loads.DATED_JOBS[job].table) is None
+        assert read_table(spark, wh.staging(loads.DATED_JOBS[job].table)) is None
+        assert read_table(spark, wh.rejects(loads.DATED_JOBS[job].table)) is None
     assert wh.read(spark, loads.HISTORY_TABLE) is None
     assert wh.read(spark, loads.DISCREPANCY_TABLE) is None
     assert wh.read(spark, loads.METADATA_TABLE) is not None

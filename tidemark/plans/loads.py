@@ -9,13 +9,18 @@ One load of one table:
    The date bounds are literals, so they reach the Parquet scans as pushed
    filters; restated and repeated deliveries are reduced to current rows;
    facts are aggregated before metadata is joined.
-3. **Type and stage** - apply the job's declared types and append the batch
-   to the staging table, tagged with this run's ``load_id``.  The staged
-   copy is what the upsert reads, so the batch is computed once and survives
-   an interrupted upsert.
-4. **Upsert** - merge the staged rows into the gold partitions of the window
-   only (a partition filter), write the merged partitions to a pending
-   folder, then swap them in.  Other partitions are never read or rewritten.
+3. **Type and stage** - apply the job's declared types and write the batch
+   beside the staging table, tagged with this run's ``load_id``.  The staged
+   copy is what the upsert reads, so the batch is computed once.
+4. **Merge** - merge the staged rows into the gold partitions of the window
+   only (a partition filter) and write the merged partitions where no reader
+   sees them.  Other partitions are never read or rewritten.
+5. **Commit** - publish the staged batch in the job's staging mode, which
+   adds it to earlier batches or leaves it alone in the table, then put the
+   merged partitions into gold.
+
+Steps 1 to 4 change nothing that a reader sees, so the jobs of one run do them
+side by side; their commits follow each other in the run's order.
 
 A rerun of the same window is idempotent: the batch replaces the same keys
 with the same values.  Recovery from a load that stopped anywhere after
@@ -27,7 +32,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,7 +54,17 @@ from tidemark.operators.marts import (
 )
 from tidemark.operators.upsert import require_unique_keys, upsert
 from tidemark.operators.window import UNBOUNDED, filter_window, load_window, window_condition
-from tidemark.sources.sinks import is_one_of, commit_partitions, overwrite_table, read_table, recover_partitions, write_staging
+from tidemark.sources.catalog import CatalogWarehouse
+from tidemark.sources.sinks import (
+    commit_partitions,
+    is_one_of,
+    new_load_id,
+    overwrite_table,
+    prepare_partitions,
+    prepare_staging,
+    read_table,
+    recover_partitions,
+)
 from tidemark.sources.tables import (
     CAMPAIGN,
     CONVERSION,
@@ -125,6 +140,8 @@ class LoadJob:
     build: Callable[[SourceTables, _dt.date | None, _dt.date | None], DataFrame]
     declared_types: Mapping[str, str] = field(default_factory=dict)
     rejects: Callable[[SourceTables], DataFrame] | None = None
+    #: ``append`` keeps the staged batches of all runs, ``overwrite`` the last one's alone.
+    staging_mode: str = "overwrite"
     sources: tuple[str, ...] = (ENGAGEMENT.name, CONVERSION.name, CAMPAIGN.name)
 
 
@@ -194,11 +211,11 @@ def _metadata_build(t: SourceTables, start, end) -> DataFrame:
 
 
 METADATA_JOB = LoadJob("metadata", METADATA_TABLE, delivery_sources, _metadata_build)
-LINE_JOB = LoadJob("line", LINE_TABLE, delivery_sources, _delivery_build(()))
+LINE_JOB = LoadJob("line", LINE_TABLE, delivery_sources, _delivery_build(()), staging_mode="append")
 AGE_JOB = LoadJob("age", AGE_TABLE, delivery_sources, _delivery_build(("age_band",)))
 GENDER_JOB = LoadJob("gender", GENDER_TABLE, delivery_sources, _delivery_build(("gender",)))
 SKU_JOB = LoadJob("sku", SKU_TABLE, product_sources, _sku_build, PRODUCT_FEED_TYPES, _sku_rejects,
-                  (PRODUCT.name, CAMPAIGN.name))
+                  "append", (PRODUCT.name, CAMPAIGN.name))
 
 DATED_JOBS: dict[str, LoadJob] = {j.name: j for j in (METADATA_JOB, LINE_JOB, AGE_JOB, GENDER_JOB, SKU_JOB)}
 
@@ -225,10 +242,35 @@ class Warehouse:
         df = self.read(spark, table)
         return df if df is not None else spark.createDataFrame([], table.schema)
 
+    def recover(self, spark: SparkSession, table: GoldTable) -> None:
+        """Finish what an interrupted commit to a gold table left half done."""
+        recover_partitions(spark, self.gold(table), table.partition_col)
+
+    def prepare_batch(self, batch: DataFrame, layer: str, table: GoldTable, mode: str) -> tuple[DataFrame, Callable[[], None]]:
+        """Write a batch for the ``staging`` or ``rejects`` table; returns its rows and what publishes them."""
+        return prepare_staging(batch, f"{self.root}/{layer}/{table.name}", new_load_id(), mode)
+
+    def prepare_gold(self, merged: DataFrame, table: GoldTable) -> Callable[[], object]:
+        """Write the new contents of gold partitions; returns what puts them into the table."""
+        return prepare_partitions(merged, self.gold(table), table.partition_col)
+
+    def replace_gold(self, df: DataFrame, table: GoldTable) -> int:
+        """Replace an unpartitioned gold table's contents; returns the number of rows."""
+        return df.sparkSession.read.parquet(overwrite_table(df, self.gold(table))).count()
+
 
 STATUS_DDL = "job string, status string, start_date date, end_date date, rows bigint"
 
 
+def _merged(table: GoldTable, target: DataFrame | None, staged: DataFrame, affected: Column | None) -> DataFrame:
+    """The affected partitions' new contents; see ``upsert_partitions``."""
+    if target is None:
+        return table.conform(require_unique_keys(staged, table.keys))
+    if affected is None:
+        affected = is_one_of(table.partition_col, [r[0] for r in staged.select(table.partition_col).distinct().collect()])
+    return table.conform(upsert(target.where(affected), staged, table.keys))
+
+
 def upsert_partitions(spark: SparkSession, table: GoldTable, gold_path: str, staged: DataFrame,
                       affected: Column | None) -> list[str]:
     """Merge staged rows into the affected partitions of a partitioned gold table and commit them.
@@ -237,143 +279,139 @@ def upsert_partitions(spark: SparkSession, table: GoldTable, gold_path: str, sta
     partition the batch touches; ``None`` collects the batch's distinct
     partition values (one per day, so the list is bounded by the calendar).
     """
-    pcol = table.partition_col
-    recover_partitions(spark, gold_path, pcol)
-    target = read_table(spark, gold_path, table.schema)
-    if target is None:
-        merged = require_unique_keys(staged, table.keys)
-    else:
-        if affected is None:
-            values = [r[0] for r in staged.select(pcol).distinct().collect()]
-            affected = is_one_of(pcol, values)
-        merged = upsert(target.where(affected), staged, table.keys)
-    return commit_partitions(table.conform(merged), gold_path, pcol)
+    recover_partitions(spark, gold_path, table.partition_col)
+    merged = _merged(table, read_table(spark, gold_path, table.schema), staged, affected)
+    return commit_partitions(merged, gold_path, table.partition_col)
 
 
-def incremental_load(
+def prepare_load(
     spark: SparkSession,
     job: LoadJob,
     tables: SourceTables,
-    warehouse: Warehouse,
+    warehouse: Warehouse | CatalogWarehouse,
     start: str | _dt.date | None = None,
     end: str | _dt.date | None = None,
-) -> dict:
-    """Run one table's load; returns its status (job, status, start_date, end_date, rows).
+) -> tuple[dict, Callable[[], None]]:
+    """Do all of one table's load but what readers see; returns its status and what commits it.
 
-    ``start``/``end`` override the probed bounds (``yyyy-MM-dd`` text or
-    dates); ``start=UNBOUNDED`` loads with no lower bound without probing gold.
+    The commit publishes rejected values and the staged batch, then gold.  It
+    must follow before another load of the same table is prepared.
     """
     table = job.table
     for name in job.sources:
         require_declared_schema(tables.read(name), SOURCES[name])
-    gold_path = warehouse.gold(table)
-    recover_partitions(spark, gold_path, table.partition_col)
-    gold = read_table(spark, gold_path, table.schema)
+    warehouse.recover(spark, table)
+    gold = warehouse.read(spark, table)
     start = start if start == UNBOUNDED else to_date_value(start)
     w = load_window(spark, gold, job.probes(tables), start=start, end=to_date_value(end)).first()
     status = {"job": job.name, "start_date": w.start_date, "end_date": w.end_date}
     if not w.should_load:
-        return {**status, "status": "skipped", "rows": 0}
-    if job.rejects is not None:
-        write_staging(job.rejects(tables), warehouse.rejects(table))
+        return {**status, "status": "skipped", "rows": 0}, lambda: None
     batch = table.conform(job.build(tables, w.start_date, w.end_date))
-    _, staged = write_staging(batch, warehouse.staging(table))
-    staged = staged.drop("load_id")
+    staged, publish = warehouse.prepare_batch(batch, "staging", table, job.staging_mode)
+    steps = [publish]
+    if job.rejects is not None:
+        steps.append(warehouse.prepare_batch(job.rejects(tables), "rejects", table, "append")[1])
     rows = staged.count()
     if rows:
         affected = window_condition(F.col(table.partition_col), w.start_date, w.end_date)
-        upsert_partitions(spark, table, gold_path, staged, affected)
-    return {**status, "status": "loaded", "rows": rows}
+        steps.append(warehouse.prepare_gold(_merged(table, gold, staged, affected), table))
+
+    def commit() -> None:
+        for step in steps:
+            step()
+
+    return {**status, "status": "loaded", "rows": rows}, commit
 
 
-def rebuild_history(spark: SparkSession, tables: SourceTables, warehouse: Warehouse) -> dict:
+def incremental_load(
+    spark: SparkSession,
+    job: LoadJob,
+    tables: SourceTables,
+    warehouse: Warehouse | CatalogWarehouse,
+    start: str | _dt.date | None = None,
+    end: str | _dt.date | None = None,
+) -> dict:
+    """Run one table's load; returns its status (job, status, start_date, end_date, rows).
+
+    ``start``/``end`` override the probed bounds (``yyyy-MM-dd`` text or
+    dates); ``start=UNBOUNDED`` loads with no lower bound without probing gold.
+    """
+    status, commit = prepare_load(spark, job, tables, warehouse, start, end)
+    commit()
+    return status
+
+
+def rebuild_history(spark: SparkSession, tables: SourceTables, warehouse: Warehouse | CatalogWarehouse) -> dict:
     """Recompute the attribute history from current campaign rows and replace the history table."""
-    hist = HISTORY_TABLE.conform(campaign_history(current_source(tables.campaign, CAMPAIGN)))
-    path = overwrite_table(hist, warehouse.gold(HISTORY_TABLE))
-    rows = spark.read.parquet(path).count()
+    rows = warehouse.replace_gold(HISTORY_TABLE.conform(campaign_history(current_source(tables.campaign, CAMPAIGN))), HISTORY_TABLE)
     return {"job": "history", "status": "loaded", "start_date": None, "end_date": None, "rows": rows}
 
 
-def rebuild_discrepancy(spark: SparkSession, tables: SourceTables, warehouse: Warehouse) -> dict:
+def rebuild_discrepancy(spark: SparkSession, tables: SourceTables, warehouse: Warehouse | CatalogWarehouse) -> dict:
     """Recompute the discrepancy table from current campaign rows and replace it."""
-    disc = DISCREPANCY_TABLE.conform(campaign_discrepancy(current_source(tables.campaign, CAMPAIGN)))
-    path = overwrite_table(disc, warehouse.gold(DISCREPANCY_TABLE))
-    rows = spark.read.parquet(path).count()
+    found = DISCREPANCY_TABLE.conform(campaign_discrepancy(current_source(tables.campaign, CAMPAIGN)))
+    rows = warehouse.replace_gold(found, DISCREPANCY_TABLE)
     return {"job": "discrepancy", "status": "loaded", "start_date": None, "end_date": None, "rows": rows}
 
 
 DAILY_ORDER = ("metadata", "line", "age", "gender", "sku", "history", "discrepancy")
 
-# Jobs that may run at the same time: metadata first (fact tables take their
-# attributes from the same sources), then the four fact tables, then the two
-# rebuilds from campaign metadata.
-DAILY_WAVES = (("metadata",), ("line", "age", "gender", "sku"), ("history", "discrepancy"))
+REBUILDS = {"history": rebuild_history, "discrepancy": rebuild_discrepancy}
 
 
-def _run_job(spark: SparkSession, name: str, tables: SourceTables, warehouse: Warehouse) -> dict:
-    if name in DATED_JOBS:
-        return incremental_load(spark, DATED_JOBS[name], tables, warehouse)
-    if name == "history":
-        return rebuild_history(spark, tables, warehouse)
-    if name == "discrepancy":
-        return rebuild_discrepancy(spark, tables, warehouse)
-    raise ValueError(f"unknown job: {name}")
+def run_daily_load(spark: SparkSession, tables: SourceTables, warehouse: Warehouse | CatalogWarehouse,
+                   jobs: Sequence[str] = DAILY_ORDER, start: str | _dt.date | None = None, end: str | _dt.date | None = None,
+                   dated: Mapping[str, LoadJob] = DATED_JOBS, report: Callable[[dict], object] | None = None) -> DataFrame:
+    """One scheduled run of ``jobs``: dated loads and rebuilds, committed in the given order.
 
+    Each dated job computes its own window from its own sources; ``start`` and
+    ``end`` override it for all of them.  The dated jobs are prepared side by
+    side, which keeps the cluster busy while another job is planning or
+    probing, and each is committed once all jobs before it are.  Rebuilds run
+    at their turn.
 
-def _run_wave(spark: SparkSession, names: Sequence[str], tables: SourceTables, warehouse: Warehouse) -> dict:
-    """Run independent jobs concurrently; on a failure cancel the jobs after it in order, then raise.
+    When a job fails (for example by a strict cast), the jobs before it are
+    still committed.  It and all later ones leave staging and gold as they
+    were, and its error is raised.  The next run loads what is left.
 
-    Each job runs its Spark jobs under its own job group, so cancelling a
-    later job stops its Spark work; jobs earlier in order finish as they
-    would have run before the failing one.
-    """
-    if len(names) == 1:
-        return {names[0]: _run_job(spark, names[0], tables, warehouse)}
-    sc = spark.sparkContext
-    prefix = uuid.uuid4().hex[:8]
-    groups = {n: f"tidemark-{prefix}-{n}" for n in names}
-
-    def run(name: str) -> dict:
-        sc.setJobGroup(groups[name], f"load {name}", interruptOnCancel=True)
-        return _run_job(spark, name, tables, warehouse)
-
-    results, failures = {}, {}
-    with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        futures = {pool.submit(run, n): n for n in names}
-        for fut in as_completed(futures):
-            name = futures[fut]
-            try:
-                results[name] = fut.result()
-            except Exception as exc:
-                failures[name] = exc
-                for later in names[names.index(name) + 1:]:
-                    sc.cancelJobGroup(groups[later])
-    if failures:
-        first = min(failures, key=names.index)
-        raise failures[first]
-    return results
-
-
-def run_daily_load(spark: SparkSession, tables: SourceTables, warehouse: Warehouse,
-                   jobs: Sequence[str] = DAILY_ORDER) -> DataFrame:
-    """One scheduled run: the dated loads (metadata first), then the rebuilds.
-
-    Each dated job computes its own window from its own sources.  Jobs of
-    one wave in ``DAILY_WAVES`` run concurrently, which keeps the cluster
-    busy while another job is planning, probing or swapping partitions.  A
-    failing job (for example a strict cast) stops the jobs after it in the
-    configured order, and no later wave starts.  Returns one status row per
-    job, in order.
+    Returns one status row per job, in order.  ``report`` gets each of them as
+    soon as it is known, also ``failed`` and ``not_run`` ones.
     """
-    unknown = [n for n in jobs if not any(n in w for w in DAILY_WAVES)]
+    unknown = [n for n in jobs if n not in dated and n not in REBUILDS]
     if unknown:
         raise ValueError(f"unknown job: {unknown[0]}")
-    statuses: dict[str, dict] = {}
-    for wave in DAILY_WAVES:
-        names = [n for n in jobs if n in wave]
-        if names:
-            statuses.update(_run_wave(spark, names, tables, warehouse))
-    return status_frame(spark, [statuses[n] for n in jobs])
+    context, run_id, statuses = spark.sparkContext, uuid.uuid4().hex[:8], []
+
+    def tell(status: dict) -> None:
+        if report is not None:
+            report(status)
+
+    def prepare(name: str) -> tuple[dict, Callable[[], None]]:
+        context.setJobGroup(f"{run_id}-{name}", f"load {name}", interruptOnCancel=True)
+        return prepare_load(spark, dated[name], tables, warehouse, start, end)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        prepared = {n: pool.submit(prepare, n) for n in jobs if n in dated}
+        for at, name in enumerate(jobs):
+            try:
+                if name in dated:
+                    status, commit = prepared[name].result()
+                    commit()
+                else:
+                    status = REBUILDS[name](spark, tables, warehouse)
+            except BaseException:
+                for later in jobs[at + 1:]:
+                    if later in prepared:
+                        prepared[later].cancel()
+                        context.cancelJobGroup(f"{run_id}-{later}")
+                for state, left in (("failed", [name]), ("not_run", jobs[at + 1:])):
+                    for n in left:
+                        tell({"job": n, "status": state, "start_date": None, "end_date": None, "rows": 0})
+                raise
+            statuses.append(status)
+            tell(status)
+    return status_frame(spark, statuses)
 
 
 def status_frame(spark: SparkSession, statuses: Sequence[dict]) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import random
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,8 @@ from pyspark.sql.utils import AnalysisException
 
 PENDING = "_pending"
 REPLACED = "_replaced"
+#: Folder name of the partition whose value is NULL.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 # --------------------------------------------------------------------- paths
@@ -58,7 +60,7 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+def list_folders(spark: SparkSession, path: str) -> list[str]:
     _, fs, p = _jvm_fs(spark, path)
     if not fs.exists(p):
         return []
@@ -92,31 +94,48 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> D
 
 
 # ------------------------------------------------------------------- staging
-def write_staging(df: DataFrame, path: str, load_id: int | None = None) -> tuple[int, DataFrame]:
-    """Append a typed batch to the staging table, tagged with this run's ``load_id``.
+# No reader sees a pending folder until it is swapped in, so it needs no success marker.
+PENDING_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+
+def prepare_staging(df: DataFrame, path: str, load_id: int, mode: str = "append") -> tuple[DataFrame, Callable[[], None]]:
+    """Write a batch beside the staging table, unseen by its readers; returns its rows and what publishes them.
+
+    Publishing adds the batch to the table.  In mode ``overwrite`` the batches
+    of earlier runs then move aside, so that the table holds this run's alone.
+    The returned rows can be read until then.
+    """
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"unknown staging mode: {mode}")
+    spark, part = df.sparkSession, f"load_id={load_id}"
+    pending = f"{path}/{PENDING}/{part}"
+    df.write.options(**PENDING_WRITE_OPTIONS).parquet(pending)
+
+    def publish() -> None:
+        earlier = [d for d in list_folders(spark, path) if d.startswith("load_id=")] if mode == "overwrite" else []
+        _rename(spark, pending, f"{path}/{part}")
+        for old in earlier:
+            _rename(spark, f"{path}/{old}", f"{path}/{REPLACED}/{load_id}/{old}")
+
+    return spark.read.schema(df.schema).parquet(pending), publish
+
+
+def write_staging(df: DataFrame, path: str, load_id: int | None = None, mode: str = "append") -> tuple[int, DataFrame]:
+    """Write a typed batch to the staging table, tagged with this run's ``load_id``.
 
     The staging table is partitioned by ``load_id``, so the read-back of one
     run is a partition filter and earlier runs never interfere.  Returns the
     id and the staged rows of this run (read back from storage, so the batch
     is computed once and kept until the upsert has committed).
     """
-    spark = df.sparkSession
     load_id = load_id if load_id is not None else new_load_id()
-    (
-        df.withColumn("load_id", F.lit(load_id).cast("bigint"))
-        .write.mode("append")
-        .partitionBy("load_id")
-        .parquet(path)
-    )
-    staged = spark.read.schema(StructType(df.schema.fields).add("load_id", LongType())).parquet(path)
+    _, publish = prepare_staging(df, path, load_id, mode)
+    publish()
+    staged = df.sparkSession.read.schema(StructType(df.schema.fields).add("load_id", LongType())).parquet(path)
     return load_id, staged.where(F.col("load_id") == F.lit(load_id).cast("bigint"))
 
 
 # ------------------------------------------------------- partition commits
-# No reader sees a pending folder until it is swapped in, so it needs no success marker.
-PENDING_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-
-
 READY = "_READY"
 DONE = "_DONE"
 
@@ -135,7 +154,7 @@ def _swap_in(spark: SparkSession, table_path: str, run_id: str, part: str) -> No
 
 def _finish(spark: SparkSession, table_path: str, run_id: str, partition_col: str) -> list[str]:
     pending = f"{table_path}/{PENDING}/{run_id}"
-    parts = sorted(d for d in _list_dirs(spark, pending) if d.startswith(f"{partition_col}="))
+    parts = sorted(d for d in list_folders(spark, pending) if d.startswith(f"{partition_col}="))
     for part in parts:
         _swap_in(spark, table_path, run_id, part)
     _touch(spark, f"{pending}/{DONE}")
@@ -150,7 +169,7 @@ def recover_partitions(spark: SparkSession, table_path: str, partition_col: str
     before the table is read for the next merge.  Returns the runs finished.
     """
     finished = []
-    for run_id in sorted(_list_dirs(spark, f"{table_path}/{PENDING}")):
+    for run_id in sorted(list_folders(spark, f"{table_path}/{PENDING}")):
         pending = f"{table_path}/{PENDING}/{run_id}"
         if path_exists(spark, f"{pending}/{READY}") and not path_exists(spark, f"{pending}/{DONE}"):
             _finish(spark, table_path, run_id, partition_col)
@@ -158,20 +177,20 @@ def recover_partitions(spark: SparkSession, table_path: str, partition_col: str
     return finished
 
 
-def commit_partitions(
+def prepare_partitions(
     df: DataFrame, table_path: str, partition_col: str, run_id: str | None = None
-) -> list[str]:
-    """Replace whole partitions of a table with ``df``'s rows.
+) -> Callable[[], list[str]]:
+    """Write the new contents of partitions where no reader sees them; returns what puts them into the table.
 
     ``df`` holds the complete new contents of every partition it touches.  It
-    is written to ``<table>/_pending/<run>`` and marked ready; then each
-    touched partition folder is swapped in, the old one moved to
-    ``<table>/_replaced/<run>``, and the run is marked done.  A crash after
-    the ready mark is rolled forward by ``recover_partitions``; a crash before
-    it leaves the table as it was.  Untouched partitions are not read or
-    written.  When the table does not exist yet, the whole new table is
-    written beside it and moved into place with one rename.  Returns the
-    partition folder names written.
+    is written to ``<table>/_pending/<run>``.  The returned function marks it
+    ready, swaps each touched partition folder in, the old one moved to
+    ``<table>/_replaced/<run>``, marks the run done, and gives the partition
+    folder names.  A crash after the ready mark is rolled forward by
+    ``recover_partitions``; a crash before it leaves the table as it was.
+    Untouched partitions are not read or written.  When the table does not
+    exist yet, the whole new table is written beside it and moved into place
+    with one rename.
 
     The data is rebalanced on the partition column before writing so each
     partition gets a few well-sized files; adaptive execution splits a
@@ -188,12 +207,21 @@ def commit_partitions(
         .partitionBy(partition_col)
         .parquet(pending)
     )
-    if first_write:
-        touched = sorted(d for d in _list_dirs(spark, pending) if d.startswith(f"{partition_col}="))
-        _rename(spark, pending, table_path)
-        return touched
-    _touch(spark, f"{pending}/{READY}")
-    return _finish(spark, table_path, run_id, partition_col)
+
+    def commit() -> list[str]:
+        if first_write:
+            touched = sorted(d for d in list_folders(spark, pending) if d.startswith(f"{partition_col}="))
+            _rename(spark, pending, table_path)
+            return touched
+        _touch(spark, f"{pending}/{READY}")
+        return _finish(spark, table_path, run_id, partition_col)
+
+    return commit
+
+
+def commit_partitions(df: DataFrame, table_path: str, partition_col: str, run_id: str | None = None) -> list[str]:
+    """Replace whole partitions of a table with ``df``'s rows, which are their complete new contents."""
+    return prepare_partitions(df, table_path, partition_col, run_id)()
 
 
 def is_one_of(column: str, values: Sequence) -> Column:
@@ -212,7 +240,7 @@ def recover_table(spark: SparkSession, path: str) -> bool:
     if path_exists(spark, path):
         return False
     parent, _, name = path.rstrip("/").rpartition("/")
-    siblings = set(_list_dirs(spark, parent)) if parent else set()
+    siblings = set(list_folders(spark, parent)) if parent else set()
     for old in sorted(s for s in siblings if s.startswith(f"{name}.__replaced-")):
         new = old.replace(".__replaced-", ".__next-")
         if new in siblings:
