@@ -20,21 +20,22 @@ from pyspark.sql import functions as F
 from tidemark.llm.array_sums import PARTIAL_SUMS, partial_sums, total_sums
 from tidemark.llm.components import connected_components
 from tidemark.llm.tables import saved
-from tidemark.llm.words import hash_shingles
+from tidemark.llm.words import hash_shingles, text_parts
 
 #: Similarity at which documents link, in hundredths.
 LINK_PERCENT = 80
 #: Counters of the frequency sketch; a fixed size, whatever the number of documents.
 SLOTS = 1 << 20
-_TEXTS_AT_ONCE = 1000
 #: Bits of a set's parity marks, for up to 600 shingles and for each doubling more.
 _MARK_BITS = 512
+#: Sets before it that each set is first compared with under a shingle; it changes the work, not the result.
+_NEIGHBOURS = 4
 
 
 def _shingles(batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """(first row, shingle sets) for a few rows at a time, which bounds the memory."""
-    for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-        yield at, hash_shingles(batch.column("text").slice(at, _TEXTS_AT_ONCE))
+    """(first row, shingle sets) for a few rows at a time; their bytes are bounded, so the memory is."""
+    for at, part in text_parts(batch.column("text")):
+        yield at, hash_shingles(part)
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
@@ -144,13 +145,15 @@ def _described(sets: DataFrame, side: str, *more: str | Column) -> DataFrame:
 
 
 def _neighbours(entries: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets that follow each other under a shared shingle, by size and in a mixed order."""
-    found = None
-    for order in (F.col("n_shingles"), F.xxhash64("set_key")):
-        before = F.lag("set_key").over(Window.partitionBy("token").orderBy(order, "set_key"))
-        pairs = entries.select("set_key", before.alias("before")).select(F.least("set_key", "before").alias("a"), F.greatest("set_key", "before").alias("b"))
-        found = pairs if found is None else found.unionAll(pairs)
-    return found.where("a <> b").distinct()
+    """Pairs (a, b) of sets that are near each other under a shared shingle.
+
+    Each shingle has a mixed order of its own, so a set that many others
+    resemble meets different ones of them under each of its shingles.
+    """
+    order = Window.partitionBy("token").orderBy(F.xxhash64("token", "set_key"), "set_key")
+    pairs = entries.select("set_key", F.array(*[F.lag("set_key", k).over(order) for k in range(1, _NEIGHBOURS + 1)]).alias("before"))
+    pairs = pairs.select("set_key", F.explode("before").alias("before"))
+    return pairs.select(F.least("set_key", "before").alias("a"), F.greatest("set_key", "before").alias("b")).where("a <> b").distinct()
 
 
 def _between_classes(entries: DataFrame, classes: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ def hash_shingles(column: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarra
     found = []
     for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
         if end - begin >= size:
-            found.append(np.unique(rolled[begin : end - size + 1]))
+            own = np.sort(rolled[begin : end - size + 1])
+            found.append(own[np.append(True, own[1:] != own[:-1])])
         elif end > begin:
             whole = np.array([end - begin], dtype=np.uint64)
             for word in words[begin:end]:
