@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows
 from tidemark.operators.current import current_source
 from tidemark.operators.marts import delivery_measures
+from tidemark.plans.loads import typed_current_products
 from tidemark.sources.sinks import read_table
-from tidemark.sources.tables import CAMPAIGN, CONVERSION, ENGAGEMENT, SourceTables
+from tidemark.sources.tables import CAMPAIGN, CONVERSION, ENGAGEMENT, PRODUCT, SourceTables
 from tidemark.streaming import feeds
 
 
@@ -54,8 +59,6 @@ def test_line_totals_do_not_depend_on_batch_boundaries(spark, sf001, landing, tm
     t = SourceTables(spark, sf001)
     want = delivery_measures(current_source(t.engagement, ENGAGEMENT), current_source(t.conversion, CONVERSION),
                              ["report_date", "line_id"])
-    from pyspark.sql.types import StructType
-
     got = read_table(spark, f"{root}/line_totals", StructType.fromDDL(feeds.LINE_TOTALS_DDL))
     assert_same_rows(got, [tuple(r) for r in want.collect()])
 
@@ -76,8 +79,6 @@ def test_late_arrival_counts_across_restarts(spark, sf001, landing, tmp_path):
     for part in range(3):
         _land_in_parts(sf001, CAMPAIGN.name, landing, 3, only=(part,))
         feeds.stream_late_arrivals(spark, landing, table, ckpt, sources=(CAMPAIGN,))
-    from pyspark.sql import functions as F
-
     from tidemark.functions.instants import utc_midnight
 
     raw = SourceTables(spark, sf001).campaign
@@ -87,3 +88,37 @@ def test_late_arrival_counts_across_restarts(spark, sf001, landing, tmp_path):
     )
     got = spark.read.parquet(table).select("source", "report_date", "rows", "late_rows")
     assert_same_rows(got, [tuple(r) for r in want.collect()])
+
+
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_sku_totals_take_replaced_versions_back(spark, sf001, landing, tmp_path, buckets):
+    root, ckpt = str(tmp_path / "root"), str(tmp_path / "ckpt")
+    for step in ((0, 1), (2,)):
+        _land_in_parts(sf001, PRODUCT.name, landing, 3, only=step)
+        feeds.stream_sku_totals(spark, landing, root, ckpt, max_files_per_trigger=1, buckets=buckets)
+    want = typed_current_products(SourceTables(spark, sf001).product).groupBy("report_date", "sku_id").agg(
+        F.sum("units").alias("units"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,9)").alias("revenue")
+    )
+    got = read_table(spark, f"{root}/sku_totals", StructType.fromDDL(feeds.SKU_TOTALS_DDL)).drop("slot")
+    assert_same_rows(got, [tuple(r) for r in want.collect()])
+
+
+def test_a_late_row_rewrites_only_its_bucket(spark, landing, tmp_path):
+    table, ckpt = str(tmp_path / "current"), str(tmp_path / "ckpt")
+    columns = "report_date date, line_id long, campaign_id long, campaign_name string, line_name string, line_status string, budget decimal(18,2), loaded_at timestamp"
+
+    def land(name: str, rows: list) -> None:
+        spark.createDataFrame([(dt.date(2026, 7, 1), line, 1, "c", "l", "active", budget, loaded) for line, budget, loaded in rows], columns).write.parquet(
+            os.path.join(landing, name, f"{CAMPAIGN.name}.parquet")
+        )
+        feeds.upsert_current_versions(spark, landing, CAMPAIGN, table, ckpt, buckets=4)
+
+    day = dt.datetime(2026, 7, 2)
+    land("first", [(line, decimal.Decimal(1), day) for line in range(40)])
+    files = {part: os.listdir(os.path.join(table, part)) for part in os.listdir(table) if part.startswith("slot=")}
+    assert len(files) == 4
+    land("late", [(7, decimal.Decimal(2), day + dt.timedelta(days=9)), (7, decimal.Decimal(3), day - dt.timedelta(days=1))])
+    changed = [part for part, own in files.items() if os.listdir(os.path.join(table, part)) != own]
+    assert len(changed) == 1
+    rows = {r.line_id: r.budget for r in read_table(spark, table, CAMPAIGN.declared_schema).collect()}
+    assert len(rows) == 40 and rows[7] == 2 and sum(rows.values()) == 41

@@ -141,6 +141,37 @@ def metadata_check(facts: DataFrame, meta: DataFrame, report_dt: _dt.date,
     return long.withColumn("status", F.when(F.col("n") == 0, "OK").otherwise("FAIL"))
 
 
+def gold_metadata_check(tables: Mapping[str, DataFrame], meta: DataFrame, dates: Sequence[_dt.date],
+                        attributes: Sequence[str] = ("campaign_id", "campaign_name", "line_name", "line_status", "budget")) -> DataFrame:
+    """Missing campaign attributes in several gold tables on the given report dates, in one pass over them all.
+
+    One row per date, table and check: the table's rows of that date, how many
+    fail the check, and ``NO_ROWS``, ``OK`` or ``FAIL``.  ``no_metadata_row``
+    counts rows whose date and line ``meta`` doesn't have; ``null_<attribute>``
+    those whose own attribute is NULL, for each attribute the table has.
+    """
+    days = [F.lit(d).cast("date") for d in dates]
+    keys, found, expected = ["report_date", "line_id"], None, []
+    for name, table in tables.items():
+        own = [a for a in attributes if a in table.columns]
+        expected += [(name, check) for check in ("no_metadata_row", *[f"null_{a}" for a in own])]
+        rows = table.where(F.col("report_date").isin(*days)).select(F.lit(name).alias("table_name"), *keys, *[
+            (F.col(a).isNull() if a in own else F.lit(False)).alias(f"null_{a}") for a in attributes
+        ])
+        found = rows if found is None else found.unionByName(rows)
+    known = meta.where(F.col("report_date").isin(*days)).select(*keys).distinct().withColumn("__known", F.lit(True))
+    names = ["no_metadata_row", *[f"null_{a}" for a in attributes]]
+    counts = found.join(known, keys, "left").withColumn("no_metadata_row", F.col("__known").isNull()).groupBy("report_date", "table_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.map_from_arrays(F.array(*map(F.lit, names)), F.array(*[F.count_if(n) for n in names])).alias("failed")
+    )
+    spark = meta.sparkSession
+    every = spark.createDataFrame([(d, *check) for d in dates for check in expected], "report_date date, table_name string, check_name string")
+    every = every.join(counts, ["report_date", "table_name"], "left")
+    rows, n = F.coalesce("rows", F.lit(0)), F.coalesce(F.element_at("failed", F.col("check_name")), F.lit(0))
+    status = F.when(rows == 0, "NO_ROWS").when(n == 0, "OK").otherwise("FAIL")
+    return every.select("report_date", "table_name", "check_name", rows.alias("rows"), n.alias("n"), status.alias("status"))
+
+
 def calendar_days(spark: SparkSession, start_dt: _dt.date, end_dt: _dt.date, name: str = "report_date") -> DataFrame:
     """One row per day of an inclusive range (bounded by the range, not the data)."""
     return spark.range(1).select(

@@ -74,6 +74,16 @@ def metadata_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.metadata_check(line, SourceTables(spark, data_dir).campaign, METADATA_CHECK_DATE)
 
 
+def check_gold_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing campaign attributes in every dated gold table on 2026-12-29 and 2026-12-30; also written as a report."""
+    tables, warehouse = SourceTables(spark, data_dir), fresh_warehouse(spark, "gold-metadata")
+    run_daily_load(spark, tables, warehouse, tuple(DATED_JOBS))
+    found = checks.gold_metadata_check(gold_tables(spark, warehouse), tables.campaign, (METADATA_CHECK_DATE, PRESENCE_DATE)).checkpoint()
+    order = ["report_date", "table_name", "check_name"]
+    write_report(spark, [("Campaign metadata of all gold tables", render_table(found, order))], f"{warehouse.root}/report")
+    return found
+
+
 WINDOW_START, WINDOW_END = _dt.date(2026, 12, 19), _dt.date(2026, 12, 30)
 
 
@@ -161,7 +171,9 @@ def default_as_of(spark: SparkSession, data_dir: str) -> _dt.date:
 
 def verify_warehouse(spark: SparkSession, tables: SourceTables, warehouse: Warehouse, start_dt: _dt.date,
                      end_dt: _dt.date, report_dt: _dt.date, report_path: str) -> DataFrame:
-    """Check the gold tables of an existing warehouse against their sources; nothing is reloaded or changed.
+    """Check the gold tables of an existing warehouse against their sources; nothing is reloaded.
+
+    Commits that were interrupted are finished first, as any load would.
 
     Returns one row per dated gold table and day from ``start_dt`` to
     ``report_dt`` (see :func:`tidemark.operators.checks.compare_by_day`).  The
@@ -170,6 +182,8 @@ def verify_warehouse(spark: SparkSession, tables: SourceTables, warehouse: Wareh
     from ``start_dt`` to ``end_dt``.  All dates are inclusive.
     """
     scratch_root(spark)
+    for job in DATED_JOBS.values():
+        warehouse.recover(spark, job.table)
     before, after = start_dt - _dt.timedelta(days=1), report_dt + _dt.timedelta(days=1)
     gold, found = gold_tables(spark, warehouse), None
     for name, job in DATED_JOBS.items():
@@ -194,7 +208,7 @@ def verification_report(spark: SparkSession, data_dir: str, as_of: _dt.date | No
     """The daily verification run over freshly loaded gold, as report lines read back from the file.
 
     Sections, in order: reconcile of source and gold line totals, presence
-    of every gold table on the report date, report-date metadata checks,
+    and metadata of every gold table on the report date,
     and the day-by-day engagement/conversion comparison over the range.
     """
     tables = SourceTables(spark, data_dir)
@@ -203,12 +217,13 @@ def verification_report(spark: SparkSession, data_dir: str, as_of: _dt.date | No
     as_of = as_of or default_as_of(spark, data_dir)
     dates = checks.verification_window(spark, as_of).first()
     gold = gold_tables(spark, wh)
-    # Days that the line load isn't due to have loaded yet are no differences.
+    # Days that the line load isn't due to have loaded yet are no differences, and later days are not of this run.
     due = load_window(spark, None, LINE_JOB.probes(tables)).first().end_date
-    source_line = reporting.line_performance(spark, data_dir).where(F.col("report_date") < F.least(F.lit(dates.report_dt), F.lit(due)))
-    recon = reconcile_line_table(source_line, gold["line"]).where(F.col("status") != "OK")
+    checked = (F.col("report_date") < F.lit(due)) & (F.col("report_date") <= F.lit(dates.report_dt))
+    source_line = reporting.line_performance(spark, data_dir).where(checked)
+    recon = reconcile_line_table(source_line, gold["line"].where(checked)).where(F.col("status") != "OK")
     presence = checks.data_presence_check(gold, dates.report_dt)
-    meta = checks.metadata_check(gold["line"], tables.campaign, dates.report_dt)
+    meta = checks.gold_metadata_check(gold, tables.campaign, [dates.report_dt])
     daily = checks.window_check(
         spark, current_source_measures(tables.engagement, ENGAGEMENT, []),
         current_source_measures(tables.conversion, CONVERSION, []), dates.start_dt, dates.end_dt,
@@ -217,7 +232,7 @@ def verification_report(spark: SparkSession, data_dir: str, as_of: _dt.date | No
         ("Reconcile: source vs gold line totals (differences only)",
          render_table(recon, ["report_date", "line_id", "measure"])),
         (f"Data presence on {dates.report_dt}", render_table(presence, ["table_name"])),
-        (f"Metadata check on {dates.report_dt}", render_table(meta, ["check_name"])),
+        (f"Metadata check on {dates.report_dt}", render_table(meta, ["table_name", "check_name"])),
         (f"Engagement vs conversion rows, {dates.start_dt} to {dates.end_dt}", render_table(daily, ["report_date"])),
     ]
     path = f"{wh.root}/report"

@@ -13,8 +13,9 @@ changes nothing:
   is reduced to its current rows and merged into the date partitions it
   touches, the latest delivery instant winning; replaying rows that are
   already merged is a no-op;
-* **derived totals** (``stream_line_totals``): after the current tables are
-  updated, the totals of exactly the touched dates are recomputed from them,
+* **derived totals** (``stream_line_totals``, ``stream_sku_totals``): after the
+  current tables are updated, the totals of exactly the touched partitions are
+  recomputed from them,
   so the result never depends on batch boundaries;
 * **running counts** (``stream_late_arrivals``): a streaming aggregation whose
   state holds one row per source and day; updated rows replace their key;
@@ -29,6 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidemark.functions.instants import utc_midnight
 from tidemark.operators.current import current_rows
@@ -59,26 +61,35 @@ def _batch_dates(df: DataFrame, col: str = "report_date") -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
-def merge_current_versions(batch: DataFrame, table_path: str, spec: SourceSpec, schema) -> list:
-    """Merge a batch of delivered rows into a current-version table partitioned by report date.
+#: Partition column of tables that keep each day in several buckets.
+SLOT = "slot"
+
+
+def with_slot(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """``rows`` with the partition that each belongs to: its report date and a bucket by the hash of ``keys``."""
+    day = F.coalesce(F.col("report_date").cast("string"), F.lit("none"))
+    return rows.withColumn(SLOT, F.concat_ws(".", day, F.pmod(F.xxhash64(*keys), F.lit(buckets))))
+
+
+def merge_current_versions(batch: DataFrame, table_path: str, keys: Sequence[str], version_col: str, schema: StructType,
+                           partition_col: str = "report_date") -> list:
+    """Merge a batch of delivered rows into a current-version table.
 
     The batch's current rows are unioned with the touched partitions of the
     table and reduced again to current rows, so the latest delivery instant
-    wins whichever batch brought it.  Returns the touched dates.
+    wins whichever batch brought it.  Returns the touched partitions' values.
     """
     spark = batch.sparkSession
-    dates = _batch_dates(batch)
-    if not dates:
+    touched = _batch_dates(batch, partition_col)
+    if not touched:
         return []
-    incoming = current_rows(batch.select(*schema.fieldNames()), spec.natural_key, spec.version_col)
-    recover_partitions(spark, table_path)
+    incoming = current_rows(batch.select(*schema.fieldNames()), keys, version_col)
+    recover_partitions(spark, table_path, partition_col)
     existing = read_table(spark, table_path, schema)
     if existing is not None:
-        incoming = current_rows(
-            existing.where(is_one_of("report_date", dates)).unionByName(incoming), spec.natural_key, spec.version_col
-        )
-    commit_partitions(incoming, table_path, "report_date")
-    return dates
+        incoming = current_rows(existing.where(is_one_of(partition_col, touched)).unionByName(incoming), keys, version_col)
+    commit_partitions(incoming, table_path, partition_col)
+    return touched
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -92,21 +103,74 @@ def _run(query_builder, checkpoint: str, available_now: bool = True) -> Streamin
 
 def upsert_current_versions(spark: SparkSession, landing_dir: str, spec: SourceSpec, table_path: str,
                             checkpoint: str, max_files_per_trigger: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
-    """Stream a feed into a table holding only the current version of each natural key."""
+                            available_now: bool = True, buckets: int = 0) -> StreamingQuery:
+    """Stream a feed into a table holding only the current version of each natural key.
+
+    The table has a partition for each report date.  With ``buckets`` each day
+    is split into that many partitions (column ``slot``) by the hash of the
+    key, and a late row rewrites only its own.  Choose as many as make a
+    bucket of a usual day some hundred MB; the number must stay the same for
+    the life of the table.
+    """
     stream = read_feed_stream(spark, landing_dir, spec, max_files_per_trigger)
-    schema = spec.declared_schema
+    schema, partition_col = spec.declared_schema, "report_date"
+    if buckets:
+        stream, partition_col = with_slot(stream, spec.natural_key, buckets), SLOT
+        schema = StructType(list(schema)).add(SLOT, "string")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            merge_current_versions(batch, table_path, spec, schema)
+            merge_current_versions(batch, table_path, spec.natural_key, spec.version_col, schema, partition_col)
         finally:
             batch.unpersist()
 
     return _run(stream.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
+PRODUCT_VERSIONS_DDL = (
+    "report_date date, date_text string, line_id bigint, creative_id bigint, sku_id bigint, units bigint, "
+    "revenue decimal(38,9), loaded_at timestamp, slot string"
+)
+SKU_TOTALS_DDL = "report_date date, sku_id bigint, units bigint, revenue decimal(38,9), slot string"
+
+
+def stream_sku_totals(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None, available_now: bool = True, buckets: int = 1) -> StreamingQuery:
+    """Keep each product's daily units and revenue (``<root>/sku_totals``) current while the raw feed streams in.
+
+    The current version of every delivered row is kept under
+    ``<root>/product_current``, in ``buckets`` partitions a day by product.  A
+    restated row replaces its earlier version there, and the totals of exactly
+    the touched partitions are summed anew, which takes the replaced version's
+    units and revenue back.  A batch that is repeated after a failure finds its
+    rows merged and changes nothing.  Rows whose date doesn't parse are left
+    out; revenue that doesn't parse counts as 0.
+    """
+    current, totals = f"{root}/product_current", f"{root}/sku_totals"
+    schema = StructType.fromDDL(PRODUCT_VERSIONS_DDL)
+    raw = read_feed_stream(spark, landing_dir, PRODUCT, max_files_per_trigger).withColumn("date_text", F.col("report_date"))
+    typed = with_slot(typed_feed(raw), ["sku_id"], buckets)
+    typed = typed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            slots = merge_current_versions(batch, current, ("date_text", "line_id", "creative_id", "sku_id"), "loaded_at", schema, SLOT)
+        finally:
+            batch.unpersist()
+        if slots:
+            rows = read_table(spark, current, schema).where(is_one_of(SLOT, slots))
+            sums = rows.groupBy("report_date", "sku_id", SLOT).agg(
+                F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
+                F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,9)").alias("revenue"),
+            )
+            recover_partitions(spark, totals, SLOT)
+            commit_partitions(sums, totals, SLOT)
+
+    return _run(typed.writeStream.foreachBatch(apply), checkpoint, available_now)
+
+
 _FACT_COLUMNS = ("report_date", "line_id", "creative_id", "age_band", "gender", "device_type",
                  "impressions", "clicks", "spend", "conversions", "revenue", "loaded_at")
 
@@ -150,8 +214,8 @@ def stream_line_totals(spark: SparkSession, landing_dir: str, root: str, checkpo
     def _apply_totals(batch: DataFrame) -> None:
         e = batch.where(F.col("source") == "e")
         c = batch.where(F.col("source") == "c")
-        touched = set(merge_current_versions(e, e_path, ENGAGEMENT, ENGAGEMENT.declared_schema))
-        touched |= set(merge_current_versions(c, c_path, CONVERSION, CONVERSION.declared_schema))
+        touched = set(merge_current_versions(e, e_path, ENGAGEMENT.natural_key, "loaded_at", ENGAGEMENT.declared_schema))
+        touched |= set(merge_current_versions(c, c_path, CONVERSION.natural_key, "loaded_at", CONVERSION.declared_schema))
         if not touched:
             return
         dates = sorted(touched)

@@ -58,3 +58,13 @@ def stream_product_feed_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_warehouse(spark, "stream-product").root
     feeds.stream_product_feed_typed(spark, data_dir, f"{root}/typed", f"{root}/quarantine", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/typed")
+
+
+def stream_sku_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's units and revenue per day, kept current while the raw product feed streams in."""
+    from pyspark.sql.types import StructType
+
+    root = fresh_warehouse(spark, "stream-sku").root
+    feeds.stream_sku_totals(spark, data_dir, root, f"{root}/_checkpoint")
+    table = read_table(spark, f"{root}/sku_totals", StructType.fromDDL(feeds.SKU_TOTALS_DDL))
+    return (table if table is not None else spark.createDataFrame([], feeds.SKU_TOTALS_DDL)).drop(feeds.SLOT)
