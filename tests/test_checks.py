@@ -74,3 +74,24 @@ def test_gold_is_compared_with_its_sources_by_key_and_day(spark):
     assert sorted(tuple(r) for r in rows) == [
         (days[0], 2, 0, 0, 0, "OK"), (days[1], 3, 0, 1, 2, "FAULT"), (days[2], 0, 1, 0, 0, "NO_ROWS"), (days[3], 0, 0, 0, 0, "NO_ROWS"),
     ]
+
+
+def test_gold_metadata_check_covers_every_table_and_date(spark):
+    meta = spark.createDataFrame([(D1, 1), (D1, 2)], "report_date date, line_id bigint")
+    line = spark.createDataFrame([(D1, 1, 5, "a"), (D1, 3, None, None), (D1, None, 5, "")], "report_date date, line_id bigint, campaign_id bigint, line_name string")
+    tables = {"line": line, "bare": line.select("report_date", "line_id").where("line_id = 1")}
+    found = {(r.report_date, r.table_name, r.check_name): (r.rows, r.n, r.status) for r in checks.gold_metadata_check(tables, meta, [D1, D2]).collect()}
+    assert found == {
+        (D1, "line", "no_metadata_row"): (3, 2, "FAIL"), (D1, "line", "null_campaign_id"): (3, 1, "FAIL"), (D1, "line", "null_line_name"): (3, 1, "FAIL"),
+        (D1, "bare", "no_metadata_row"): (1, 0, "OK"), **{(D2, t, c): (0, 0, "NO_ROWS") for t, c in (
+            ("line", "no_metadata_row"), ("line", "null_campaign_id"), ("line", "null_line_name"), ("bare", "no_metadata_row"))},
+    }
+
+
+def test_clean_gold_has_no_differences_on_any_run_date(spark, sf001):
+    from tidemark.plans.verification import verification_report
+
+    for as_of in (dt.date(2026, 12, 20), dt.date(2026, 12, 31)):
+        text = [r.text for r in verification_report(spark, sf001, as_of).orderBy("line_no").collect()]
+        assert "MISSING_IN" not in "".join(text) and "MISMATCH" not in "".join(text)
+        assert any(f"Metadata check on {as_of - dt.timedelta(days=1)}" in line for line in text)

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.ordering import with_row_numbers
-from tidemark.operators.report import html_table, report_sections
+from tidemark.operators.report import html_table, report_sections, result_sections
 from tidemark.plans.verification import read_report, write_report
 
 
@@ -55,3 +55,11 @@ def test_report_file_is_one_part_and_independent_of_partitioning(spark, tmp_path
 def test_empty_section_list_writes_nothing(spark, tmp_path):
     assert write_report(spark, [], str(tmp_path / "none")) is None
     assert read_report(spark, None).count() == 0
+
+
+def test_results_numbered_together_equal_sections_numbered_one_by_one(spark):
+    long = spark.createDataFrame([(i % 7, f"v{i}", i) for i in range(200)], "a int, v string, b long")
+    results = [("First & one", long, ["a", "b"]), ("Empty", spark.createDataFrame([], "b int"), ["b"]), ("Last", long.select("v").repartition(5), ["v"])]
+    want = report_sections(spark, [(title, html_table(df, order)) for title, df, order in results])
+    assert sorted(map(tuple, result_sections(spark, results).collect())) == sorted(map(tuple, want.collect()))
+    assert result_sections(spark, []).count() == 0

@@ -85,6 +85,13 @@ def delivery_performance(engagement: DataFrame, conversion: DataFrame, campaign:
     return out.select(*grain, "campaign_id", "line_name", *DELIVERY_MEASURES)
 
 
+def roll_up_delivery(base: DataFrame, campaign: DataFrame, dims: Sequence[str] = ()) -> DataFrame:
+    """``delivery_performance`` from measures that are already summed per a finer grain."""
+    grain = ["report_date", "line_id", *dims]
+    totals = base.groupBy(*grain).agg(*[_zero_sum(m, MEASURE_TYPES[m]) for m in DELIVERY_MEASURES])
+    return attach_campaign(totals, campaign).select(*grain, "campaign_id", "line_name", *DELIVERY_MEASURES)
+
+
 def line_performance(engagement: DataFrame, conversion: DataFrame, campaign: DataFrame) -> DataFrame:
     return delivery_performance(engagement, conversion, campaign)
 

@@ -24,14 +24,20 @@ def preview(df: DataFrame, n: int = 10, order_by: Sequence[str | Column] | None
     return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
+def _row_html(columns: Sequence[str]) -> Column:
+    cells = [wrap("td", cell_text(F.col(c))) for c in columns]
+    return F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")) if cells else F.lit("<tr></tr>")
+
+
+def _header(columns: Sequence[str]) -> str:
+    return "<tr>" + "".join(f"<th>{c}</th>" for c in columns) + "</tr>"
+
+
 def html_table(df: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
     """``DataFrame[row_no, html]``: header row 0, then each row of ``df`` in order from 1."""
     spark = df.sparkSession
-    header = "<tr>" + "".join(f"<th>{c}</th>" for c in df.columns) + "</tr>"
-    cells = [wrap("td", cell_text(F.col(c))) for c in df.columns]
-    body = F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")) if cells else F.lit("<tr></tr>")
-    rows = with_row_numbers(df.select("*", body.alias("__html")), order_by, "row_no", 1)
-    head = spark.range(1).select(F.lit(0).alias("row_no"), F.lit(header).alias("html"))
+    rows = with_row_numbers(df.select("*", _row_html(df.columns).alias("__html")), order_by, "row_no", 1)
+    head = spark.range(1).select(F.lit(0).alias("row_no"), F.lit(_header(df.columns)).alias("html"))
     return head.unionByName(rows.select("row_no", F.col("__html").alias("html")))
 
 
@@ -66,6 +72,33 @@ def report_sections(spark: SparkSession, sections: Sequence[tuple[str, DataFrame
     return out.select(F.col("section_no").cast("int"), F.col("row_no").cast("int"), "html")
 
 
+def result_sections(spark: SparkSession, results: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
+    """``report_sections`` for (title, result, order) triples, with the rows of all results numbered in one sorted pass.
+
+    Each result's order columns have names of their own in the union, so rows
+    of one section compare by its order alone.
+    """
+    if not results:
+        return report_sections(spark, [])
+    rows, order = None, ["section_no"]
+    for i, (_, df, order_by) in enumerate(results, start=1):
+        keys = [f"__{i}_{k}" for k in range(len(order_by))]
+        own = df.select(F.lit(i).alias("section_no"), _row_html(df.columns).alias("html"), *[F.col(c).alias(k) for c, k in zip(order_by, keys)])
+        rows = own if rows is None else rows.unionByName(own, allowMissingColumns=True)
+        order += keys
+    numbered = with_row_numbers(rows, order, "n", 1).select("section_no", "n", "html")
+    # One row for each section.
+    bounds = numbered.groupBy("section_no").agg(F.min("n").alias("first"), F.count(F.lit(1)).alias("rows"))
+    fixed = spark.createDataFrame([(i, title, _header(df.columns)) for i, (title, df, _) in enumerate(results, start=1)], "section_no int, title string, header string")
+    opening = F.format_string(SECTION_OPEN.replace("{title}", "%s"), escape_html(F.col("title")))
+    ends = fixed.join(bounds, "section_no", "left").select("section_no", F.explode(F.array(
+        F.struct(F.lit(0).alias("row_no"), opening.alias("html")), F.struct(F.lit(1).alias("row_no"), F.col("header").alias("html")),
+        F.struct((F.coalesce("rows", F.lit(0)) + 2).cast("int").alias("row_no"), F.lit(SECTION_CLOSE).alias("html")),
+    )).alias("line")).select("section_no", "line.*")
+    body = numbered.join(F.broadcast(bounds), "section_no").select("section_no", (F.col("n") - F.col("first") + 2).cast("int").alias("row_no"), "html")
+    return ends.unionByName(body)
+
+
 def report_lines(sections: DataFrame) -> DataFrame:
     """The report's text lines in order: a single-space line, then every section line."""
     spark = sections.sparkSession

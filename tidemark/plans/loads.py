@@ -30,6 +30,7 @@ staging is to rerun the same explicit window.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -49,7 +50,9 @@ from tidemark.operators.marts import (
     campaign_discrepancy,
     campaign_history,
     campaign_metadata,
+    delivery_measures,
     delivery_performance,
+    roll_up_delivery,
     sku_performance,
 )
 from tidemark.operators.upsert import require_unique_keys, upsert
@@ -75,6 +78,7 @@ from tidemark.sources.tables import (
     require_declared_schema,
 )
 from tidemark.functions.casts import cast_rejects
+from tidemark.sources.workspace import new_run_dir
 
 
 @dataclass(frozen=True)
@@ -153,16 +157,40 @@ def delivery_sources(t: SourceTables) -> dict[str, DataFrame]:
     return {ENGAGEMENT.name: t.engagement, CONVERSION.name: t.conversion, CAMPAIGN.name: t.campaign}
 
 
+def _current_delivery(t: SourceTables, start, end) -> tuple[DataFrame, DataFrame]:
+    return tuple(
+        current_source_measures(filter_window(df, "report_date", start, end), spec, measures)
+        for df, spec, measures in ((t.engagement, ENGAGEMENT, ENGAGEMENT_MEASURES), (t.conversion, CONVERSION, CONVERSION_MEASURES))
+    )
+
+
+class SharedDelivery(SourceTables):
+    """The sources of one run, whose delivery facts are reduced once per window for all tables that roll up from them."""
+
+    def __init__(self, tables: SourceTables):
+        super().__init__(tables.spark, tables.data_dir)
+        self._tables, self._lock, self._reduced = tables, threading.Lock(), {}
+
+    def read(self, name: str) -> DataFrame:
+        return self._tables.read(name)
+
+    def delivery(self, start, end) -> DataFrame:
+        """Measures per date, line, age band and gender, written to the run folder by the first table that asks."""
+        with self._lock:
+            if (start, end) not in self._reduced:
+                base = delivery_measures(*_current_delivery(self, start, end), ("report_date", "line_id", "age_band", "gender"))
+                path = new_run_dir(self.spark, "delivery")
+                base.write.parquet(path)
+                self._reduced[start, end] = self.spark.read.schema(base.schema).parquet(path)
+            return self._reduced[start, end]
+
+
 def _delivery_build(dims: Sequence[str]):
     def build(t: SourceTables, start, end) -> DataFrame:
-        return delivery_performance(
-            current_source_measures(filter_window(t.engagement, "report_date", start, end), ENGAGEMENT,
-                                    ENGAGEMENT_MEASURES),
-            current_source_measures(filter_window(t.conversion, "report_date", start, end), CONVERSION,
-                                    CONVERSION_MEASURES),
-            _window_current(t.campaign, CAMPAIGN, start, end),
-            dims,
-        )
+        campaign = _window_current(t.campaign, CAMPAIGN, start, end)
+        if isinstance(t, SharedDelivery):
+            return roll_up_delivery(t.delivery(start, end), campaign, dims)
+        return delivery_performance(*_current_delivery(t, start, end), campaign, dims)
 
     return build
 
@@ -369,7 +397,8 @@ def run_daily_load(spark: SparkSession, tables: SourceTables, warehouse: Warehou
     ``end`` override it for all of them.  The dated jobs are prepared side by
     side, which keeps the cluster busy while another job is planning or
     probing, and each is committed once all jobs before it are.  Rebuilds run
-    at their turn.
+    at their turn.  The delivery facts that several tables sum up are reduced
+    once (see ``SharedDelivery``).
 
     When a job fails (for example by a strict cast), the jobs before it are
     still committed.  It and all later ones leave staging and gold as they
@@ -381,6 +410,7 @@ def run_daily_load(spark: SparkSession, tables: SourceTables, warehouse: Warehou
     unknown = [n for n in jobs if n not in dated and n not in REBUILDS]
     if unknown:
         raise ValueError(f"unknown job: {unknown[0]}")
+    tables = SharedDelivery(tables)
     context, run_id, statuses = spark.sparkContext, uuid.uuid4().hex[:8], []
 
     def tell(status: dict) -> None:

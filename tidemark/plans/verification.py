@@ -17,7 +17,7 @@ from tidemark.operators import checks
 from tidemark.operators.current import current_source, current_source_measures
 from tidemark.operators.marts import DELIVERY_MEASURES, campaign_discrepancy
 from tidemark.operators.report import html_table as render_table
-from tidemark.operators.report import report_lines, report_sections
+from tidemark.operators.report import report_lines, report_sections, result_sections
 from tidemark.operators.window import load_window
 from tidemark.plans import reporting
 from tidemark.plans.daily import fresh_warehouse, loaded_line_table
@@ -80,7 +80,7 @@ def check_gold_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     run_daily_load(spark, tables, warehouse, tuple(DATED_JOBS))
     found = checks.gold_metadata_check(gold_tables(spark, warehouse), tables.campaign, (METADATA_CHECK_DATE, PRESENCE_DATE)).checkpoint()
     order = ["report_date", "table_name", "check_name"]
-    write_report(spark, [("Campaign metadata of all gold tables", render_table(found, order))], f"{warehouse.root}/report")
+    write_results(spark, [("Campaign metadata of all gold tables", found, order)], f"{warehouse.root}/report")
     return found
 
 
@@ -147,6 +147,13 @@ def write_report(spark: SparkSession, sections: Sequence[tuple[str, DataFrame]],
     return write_report_text(report_lines(report_sections(spark, sections)), path, ("section_no", "row_no"))
 
 
+def write_results(spark: SparkSession, results: Sequence[tuple[str, DataFrame, Sequence[str]]], path: str) -> str | None:
+    """``write_report`` for (title, result, order) triples, rendered together in one sorted pass."""
+    if not results:
+        return None
+    return write_report_text(report_lines(result_sections(spark, results)), path, ("section_no", "row_no"))
+
+
 def read_report(spark: SparkSession, path: str | None) -> DataFrame:
     """A written report read back as ``(line_no, text)`` from line 0; empty when none was written."""
     if path is None or not path_exists(spark, path):
@@ -196,10 +203,10 @@ def verify_warehouse(spark: SparkSession, tables: SourceTables, warehouse: Wareh
         spark, current_source_measures(tables.engagement, ENGAGEMENT, []),
         current_source_measures(tables.conversion, CONVERSION, []), start_dt, end_dt,
     )
-    write_report(spark, [
-        (f"Gold against sources, {start_dt} to {report_dt}", render_table(found, ["table_name", "report_date"])),
-        (f"Data presence on {report_dt}", render_table(checks.data_presence_check(gold, report_dt), ["table_name"])),
-        (f"Engagement vs conversion rows, {start_dt} to {end_dt}", render_table(daily, ["report_date"])),
+    write_results(spark, [
+        (f"Gold against sources, {start_dt} to {report_dt}", found, ["table_name", "report_date"]),
+        (f"Data presence on {report_dt}", checks.data_presence_check(gold, report_dt), ["table_name"]),
+        (f"Engagement vs conversion rows, {start_dt} to {end_dt}", daily, ["report_date"]),
     ], report_path)
     return found
 
@@ -228,15 +235,13 @@ def verification_report(spark: SparkSession, data_dir: str, as_of: _dt.date | No
         spark, current_source_measures(tables.engagement, ENGAGEMENT, []),
         current_source_measures(tables.conversion, CONVERSION, []), dates.start_dt, dates.end_dt,
     )
-    sections: Sequence[tuple[str, DataFrame]] = [
-        ("Reconcile: source vs gold line totals (differences only)",
-         render_table(recon, ["report_date", "line_id", "measure"])),
-        (f"Data presence on {dates.report_dt}", render_table(presence, ["table_name"])),
-        (f"Metadata check on {dates.report_dt}", render_table(meta, ["table_name", "check_name"])),
-        (f"Engagement vs conversion rows, {dates.start_dt} to {dates.end_dt}", render_table(daily, ["report_date"])),
+    results = [
+        ("Reconcile: source vs gold line totals (differences only)", recon, ["report_date", "line_id", "measure"]),
+        (f"Data presence on {dates.report_dt}", presence, ["table_name"]),
+        (f"Metadata check on {dates.report_dt}", meta, ["table_name", "check_name"]),
+        (f"Engagement vs conversion rows, {dates.start_dt} to {dates.end_dt}", daily, ["report_date"]),
     ]
-    path = f"{wh.root}/report"
-    return read_report(spark, write_report(spark, sections, path))
+    return read_report(spark, write_results(spark, results, f"{wh.root}/report"))
 
 
 def sku_revenue_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
