@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.chat import format_conversations, parse_conversation
 from tidemark.llm.components import connected_components
 from tidemark.llm.decontamination import benchmark_hits, build_automaton, find_windows, remove_benchmark
-from tidemark.llm.fingerprints import likeness, merge_sketches, sketch
+from tidemark.llm.fingerprints import containment, likeness, merge_sketches, sketch
 from tidemark.llm.language_model import HiddenMarkovModel, LanguageModelSettings, log_likelihoods, score_texts
 from tidemark.llm.near_copies import keep_one_of_each_class, near_copy_classes
 from tidemark.llm.packing import PackingSettings, pack_documents, pack_lengths
@@ -185,6 +185,36 @@ def test_equal_texts_have_equal_sketches_and_parts_are_found(spark, odd_docs):
     assert both == 1
 
 
+def test_parts_of_long_texts_are_estimated_at_every_length(spark):
+    long = _said(8, 3000) + " " + " ".join(f"w{i}" for i in range(3000))
+    words, rows = long.split(), []
+    for n in (5, 8, 40, 130, 400, 3000):
+        for at in range(0, 3000, 150):
+            rows.append((n, " ".join(words[at : at + n]), " ".join(words[at : at + n] + ["more"] * (n // 2))))
+    found = spark.createDataFrame(rows, "n int, part string, longer string").select(
+        "n", containment(sketch(F.col("part")), sketch(F.lit(long))).alias("inside"), likeness(sketch(F.col("part")), sketch(F.col("longer"))).alias("alike"),
+        containment(sketch(F.col("part")), sketch(F.lit(_said(9, 10) + " other words"))).alias("elsewhere"),
+    ).collect()
+    # Where anything can be compared, a part is wholly in its text; no short part scores 0 by accident.
+    assert {r.inside for r in found} <= {1.0, None} and {r.alike for r in found} == {1.0}
+    assert all(r.inside == 1 for r in found if r.n >= 130)
+    assert {r.elsewhere for r in found} <= {0.0, None}
+
+
+def test_pages_without_a_lookup_stay_spread_over_a_join(spark):
+    pages = spark.range(4000).select("id", F.concat(F.lit("http://x.com/"), "id").alias("url"))
+    links = spark.createDataFrame([("http://a.io/1", "http://b.io/2")], "url string, target string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = [r["count"] for r in judge_urls(pages, links).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before[0])
+        spark.conf.set("spark.sql.adaptive.enabled", before[1])
+    assert sum(sizes) == 4000 and max(sizes) < 1000
+
+
 def test_near_copies_equal_comparing_all_pairs(spark, odd_docs):
     draw, rows = random.Random(4), []
     for i in range(160):

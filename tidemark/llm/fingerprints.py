@@ -2,8 +2,9 @@
 
 Whether a hash is kept depends on the hash alone, so the fingerprint of two
 texts together is the union of theirs, and a short text can be looked for in a
-very long one.  The smallest hash is always kept: no text with words has an
-empty fingerprint.
+very long one.  Texts of few shingles keep them all, and are compared in full
+with each other.  With a longer text's fingerprint only hashes below the share
+are compared, since it can't hold others.
 """
 
 from __future__ import annotations
@@ -19,14 +20,34 @@ SHINGLE_WORDS = 5
 KEPT_SHARE = 1 / 8
 
 
-def _below(hashes: Column, share: float) -> Column:
-    """The distinct hashes below the share of the signed 64-bit range, and the smallest one, in order."""
-    below = -(2**63) + int(2**64 * share)
-    return let(F.struct(hashes.alias("all"), F.array_min(hashes).alias("least")), lambda x: F.array_sort(F.array_distinct(
-        F.filter(x["all"], lambda h: (h < below) | (h == x["least"]))
+#: Texts with at most this many shingles keep them all.
+KEPT_WHOLE = 128
+
+
+def _border(share: float) -> int:
+    """The end of the share's part of the signed 64-bit range."""
+    return -(2**63) + int(2**64 * share)
+
+
+def _low(hashes: Column, share: float) -> Column:
+    border = _border(share)
+    return F.filter(hashes, lambda h: h < border)
+
+
+def _kept(hashes: Column, share: float) -> Column:
+    """Distinct hashes in order: all of a few, else those below the share; all again if none is."""
+    return let(F.array_sort(F.array_distinct(hashes)), lambda own: let(_low(own, share), lambda low: (
+        F.when((F.size(own) <= KEPT_WHOLE) | (F.size(low) == 0), own).otherwise(low)
     )))
 
 
+def _comparable(a: Column, b: Column, share: float) -> Column:
+    """Both sketches as far as each can hold the other's hashes; one with a hash above the share holds all of its text's."""
+    border = _border(share)
+    whole = (F.coalesce(F.try_element_at(a, F.lit(-1)), F.lit(border)) >= border) & (F.coalesce(F.try_element_at(b, F.lit(-1)), F.lit(border)) >= border)
+    return F.struct(F.when(whole, a).otherwise(_low(a, share)).alias("a"), F.when(whole, b).otherwise(_low(b, share)).alias("b"))
+
+
 def sketch(text: Column, share: float = KEPT_SHARE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The kept shingle hashes of a text in ascending order.
 
@@ -42,23 +63,37 @@ def sketch(text: Column, share: float = KEPT_SHARE, shingle_words: int = SHINGLE
         return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, shingle_words)))
 
     none = F.array().cast("array<bigint>")
-    return _below(let(words, lambda w: F.when(F.size(w) > 0, shingles(w)).otherwise(none)), share)
+    return _kept(let(words, lambda w: F.when(F.size(w) > 0, shingles(w)).otherwise(none)), share)
 
 
 def merge_sketches(a: Column, b: Column, share: float = KEPT_SHARE) -> Column:
     """The fingerprint of both texts' shingles together."""
-    return _below(F.array_union(a, b), share)
+    return let(_comparable(a, b, share), lambda both: _kept(F.array_union(both.a, both.b), share))
 
 
-def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of ``part``'s shingles that ``whole`` has, 0 to 1; an empty part is in everything."""
-    return F.when(F.size(part) == 0, 1.0).otherwise(F.size(F.array_intersect(part, whole)) / F.size(part))
+def containment(part: Column, whole: Column, share: float = KEPT_SHARE) -> Column:
+    """The estimated share of ``part``'s shingles that ``whole`` has, 0 to 1.
+
+    An empty part is in everything.  Null where ``part`` is so short that none
+    of its hashes can be in the other sketch, which says nothing either way.
+    """
+    return F.when(F.size(part) == 0, 1.0).otherwise(let(_comparable(part, whole, share), lambda both: (
+        F.when(F.size(both.a) > 0, F.size(F.array_intersect(both.a, both.b)) / F.size(both.a))
+    )))
+
+
+def likeness(a: Column, b: Column, share: float = KEPT_SHARE) -> Column:
+    """The containment of the smaller text in the larger, 0 to 1; an empty text is like an empty one only.
+
+    It is 0 where nothing can be compared (see ``containment``).
+    """
 
+    def overlap(both: Column) -> Column:
+        smaller = F.least(F.size(both.a), F.size(both.b))
+        return F.when(smaller == 0, 0.0).otherwise(F.size(F.array_intersect(both.a, both.b)) / smaller)
 
-def likeness(a: Column, b: Column) -> Column:
-    """The containment of the smaller text in the larger, 0 to 1; an empty text is like an empty one only."""
-    smaller = F.least(F.size(a), F.size(b))
-    return F.when(smaller == 0, (F.size(a) == F.size(b)).cast("double")).otherwise(F.size(F.array_intersect(a, b)) / smaller)
+    empty = (F.size(a) == 0) | (F.size(b) == 0)
+    return F.when(empty, (F.size(a) == F.size(b)).cast("double")).otherwise(let(_comparable(a, b, share), overlap))
 
 
 def fingerprint(hashes: Column) -> Column:

@@ -135,8 +135,11 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[UrlRule] = PR
     # Pages with a rule need no alias, so a popular address of theirs is not looked up.
     alias = F.when(F.col("_rule").isNull(), _address(F.col("url")))
     bare = F.when(F.col("_rule").isNull() & (url_query(F.col("url")) != ""), F.concat("host", "path"))
+    # Addresses never start with a slash.  Pages that look nothing up get such keys of their own, so a join spreads them.
+    nowhere = F.concat(F.lit("/"), F.xxhash64(F.struct(*[f.name for f in pages.schema if "map<" not in f.dataType.simpleString()])))
     for name, address in (("_own", alias), ("_bare", bare)):
-        own = own.join(linked.select(F.col("node").alias(f"{name}_node"), F.col("passed_on").alias(name)), address == F.col(f"{name}_node"), "left")
+        found = linked.select(F.col("node").alias(f"{name}_node"), F.col("passed_on").alias(name))
+        own = own.join(found, F.coalesce(address, nowhere) == F.col(f"{name}_node"), "left")
     return own.withColumns({
         "rule": F.col("_rule.rule"), "verdict": F.coalesce("_rule.verdict", "_own", "_bare", F.lit("allow")),
     }).drop("_rule", "_own", "_own_node", "_bare", "_bare_node")
