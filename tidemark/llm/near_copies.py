@@ -29,7 +29,9 @@ SLOTS = 1 << 20
 #: Bits of a set's parity marks, for up to 600 shingles and for each doubling more.
 _MARK_BITS = 512
 #: Sets before it that each set is first compared with under a shingle; it changes the work, not the result.
-_NEIGHBOURS = 4
+_NEIGHBOURS = 8
+#: Of those that may be alike, how many each set is compared with in full at first, on either side.
+_FIRST_PAIRS = 3
 
 
 def _shingles(batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -144,6 +146,26 @@ def _described(sets: DataFrame, side: str, *more: str | Column) -> DataFrame:
     return sets.select(*more, F.col("set_key").alias(side), F.col("n_shingles").alias(f"{side}_n"), F.col("marks").alias(f"{side}_marks"))
 
 
+def _shared_tokens(tokens: DataFrame) -> DataFrame:
+    """``tokens`` that several groups have, with what tells each token's list of groups from other lists."""
+    own = Window.partitionBy("token")
+    listed = tokens.withColumns({
+        "n": F.count(F.lit(1)).over(own), "first": F.min("group_id").over(own),
+        "mix": F.bit_xor("group_id").over(own), "second_mix": F.bit_xor(F.xxhash64("group_id")).over(own),
+    })
+    return listed.where("n > 1")
+
+
+def _telling_tokens(listed: DataFrame) -> DataFrame:
+    """(token, group_id) under one token for each different list of groups.
+
+    Near copies share dozens of prefix shingles, all with the same groups; one
+    of these shingles gives the same pairs as all of them.
+    """
+    one = listed.where("group_id = first").groupBy("n", "first", "mix", "second_mix").agg(F.min("token").alias("token"))
+    return listed.join(one.select("token"), "token", "left_semi").select("token", "group_id")
+
+
 def _neighbours(entries: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets that are near each other under a shared shingle.
 
@@ -156,6 +178,13 @@ def _neighbours(entries: DataFrame) -> DataFrame:
     return pairs.select(F.least("set_key", "before").alias("a"), F.greatest("set_key", "before").alias("b")).where("a <> b").distinct()
 
 
+def _few_of_each(pairs: DataFrame) -> DataFrame:
+    """A few pairs of every set, in a mixed order: enough to join large groups, and no more work than there are sets."""
+    order = F.xxhash64("a", "b")
+    ranked = pairs.select("a", "b", *[F.row_number().over(Window.partitionBy(side).orderBy(order)).alias(f"{side}_rank") for side in ("a", "b")])
+    return ranked.where(F.least("a_rank", "b_rank") <= _FIRST_PAIRS).select("a", "b")
+
+
 def _between_classes(entries: DataFrame, classes: DataFrame) -> DataFrame:
     """``entries`` under shingles whose sets are in several classes, with each one's class."""
     known = entries.join(classes.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
@@ -180,9 +209,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     group_id = F.xxhash64("group_key")
     groups = hashed.where("group_key is not null").groupBy("group_key").agg(F.first("prefix").alias("prefix"))
     tokens = groups.select(F.explode("prefix").alias("token"), group_id.alias("group_id"))
-    within = Window.partitionBy("token").orderBy("group_id")
-    shared = tokens.withColumns({"before": F.lag("group_id").over(within), "after": F.lead("group_id").over(within)})
-    shared = shared.where("before is not null or after is not null").select("token", "group_id")
+    shared = _telling_tokens(saved(_shared_tokens(tokens), "near-copy-tokens"))
     sets = saved(documents.where("set_key is not null").groupBy("set_key").agg(
         F.first("n_shingles").alias("n_shingles"), F.first(group_id).alias("group_id"), F.first("marks").alias("marks")
     ), "near-copy-distinct")
@@ -191,10 +218,14 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     entries = saved(groupings.join(sets.drop("marks"), "group_id").select("token", "set_key", "n_shingles"), "near-copy-candidates")
 
     chained = _neighbours(entries).join(_described(sets, "a"), "a").join(_described(sets, "b"), "b").where(_may_link()).select("a", "b")
+    chained = _few_of_each(chained)
     links = saved(_links(docs, saved(chained, "near-copy-pairs")), "near-copy-links")
     rest = _between_classes(entries, connected_components(links, "a", "b")).select("token", "component", "set_key").join(sets.drop("group_id"), "set_key")
-    a, b = (_described(rest, side, "token", F.col("component").alias(f"{side}_class")) for side in ("a", "b"))
-    left = a.join(b, "token").where((F.col("a") < F.col("b")) & (F.col("a_class") != F.col("b_class")) & _may_link()).select("a", "b").distinct()
+    rest = rest.withColumn("tokens", F.collect_set("token").over(Window.partitionBy("set_key")))
+    a, b = (_described(rest, side, "token", F.col("component").alias(f"{side}_class"), F.col("tokens").alias(f"{side}_tokens")) for side in ("a", "b"))
+    # A pair counts under the first of its tokens.
+    first = F.array_min(F.array_intersect("a_tokens", "b_tokens")) == F.col("token")
+    left = a.join(b, "token").where((F.col("a") < F.col("b")) & (F.col("a_class") != F.col("b_class")) & _may_link() & first).select("a", "b")
     links = links.unionAll(_links(docs, saved(left, "near-copy-pairs")))
     classes = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
 
