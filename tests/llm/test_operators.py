@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,8 @@ from tidemark.llm.language_model import HiddenMarkovModel, LanguageModelSettings
 from tidemark.llm.near_copies import keep_one_of_each_class, near_copy_classes
 from tidemark.llm.packing import PackingSettings, pack_documents, pack_lengths
 from tidemark.llm.personal_data import personal_data_digests, redact_personal_data
-from tidemark.llm.quality import document_quality
+from tidemark.llm.quality import QualitySettings, document_quality, fit_quality, quality_of
+from tidemark.llm.samples import labelled_sample
 from tidemark.llm.toxicity import document_toxicity
 from tidemark.llm.urls import UrlRule, judge_urls, page_links
 
@@ -163,6 +165,54 @@ def test_emails_without_digits_reveal_identifiers(spark):
     assert spans["desk@example.com AC-5518-2046-Y"] == "email:0:16,identifier:17:31"
 
 
+def test_secrets_are_found_and_numbers_that_fail_their_check_are_not(spark):
+    # Made-up secrets, card numbers with a wrong last digit, and addresses that make their contexts look reliable.
+    secrets = [f"x token = \"{i:05}beef{i:05}cafe{i:05}\"### y" for i in range(3)] + ["API_KEY: abcdefghijklmnop0123", "password=hunter2hunter2hunter2", "token = short1", "tokens of 2024-11-30"]
+    numbers = [f"in {w} 10.1.2.{i}" for i in range(40) for w in ("the", "a")] + [f"in the 411111111111111{i}" for i in (2, 3, 4, 5)]
+    docs = spark.createDataFrame(list(enumerate(secrets + numbers)), DOCS)
+    rows = {r.doc_id: r.spans for r in personal_data_digests(docs).collect()}
+    assert [rows[i] for i in range(7)] == ["identifier:11:34"] * 3 + ["identifier:9:29", "identifier:0:30", "", ""]
+    assert not any("identifier" in rows[i] for i in range(7, len(rows)))
+
+
+def test_other_columns_pass_through_whatever_their_names(spark):
+    names = ["doc_id", "n_chars", "n_words", "text", "hit_spans", "_id", "_key", "_spans", "_merged", "kept_id", "others", "a.b", "component_id"]
+    made_up = [(i, 1, "five", text, *"stuvwxyz", None) for i, text in enumerate([_said(1, 40), f"{_said(50, 12)} and {_said(2, 40)}", "write to a@b.com", None, _said(1, 40)])]
+    docs = spark.createDataFrame(made_up, "doc_id int, n_chars int, " + ", ".join(f"`{n}` string" for n in names[2:]))
+    items = spark.createDataFrame([(1, _said(50, 12))], "item_id int, text string")
+    for clean, kept in ((remove_benchmark(docs, items), 5), (redact_personal_data(docs), 5), (keep_one_of_each_class(docs), 4)):
+        assert clean.schema.simpleString() == docs.schema.simpleString()
+        rows = clean.collect()
+        assert len(rows) == kept
+        assert all(tuple(r)[2:3] + tuple(r)[4:] == ("five", *"stuvwxyz", None) for r in rows)
+    assert {r.doc_id: (r.text, r.n_chars) for r in redact_personal_data(docs).collect()}[2] == ("write to [EMAIL]", 16)
+
+
+def test_sample_is_bounded_when_ids_repeat(spark):
+    docs = spark.createDataFrame([(i % 10, f"text {i}") for i in range(2000)], DOCS)
+    labels = spark.createDataFrame([(i % 10, i % 2) for i in range(200)], "doc_id long, toxic int")
+    sample = labelled_sample(docs, labels, "toxic", {1: 3, 0: 2}, 100)
+    assert sorted(sample.label) == [0, 0, 1, 1, 1] and sample.text.is_unique
+
+
+def test_quality_network_reads_every_byte():
+    """The only telling bytes lie across the border of two half chunks."""
+    settings = QualitySettings(half_chunk=16, filters=4, hidden=2)
+    weights = fit_quality(["abc", "xyz"], np.array([1.0, 0.0], np.float32), settings)
+    weights = {n: np.zeros_like(w) for n, w in weights.items()}
+    for k, byte in enumerate(b"good"):
+        weights["filters"][k, byte, 0] = 1
+    weights["mix"][0, 0], weights["mix_bias"][0], weights["out"][0] = 1, -3, 5
+    texts = ["." * at + "good" + "." * (60 - at) for at in range(61)] + ["." * 16 + "goo", "." * 29 + "goo", "good", ""]
+    scores = quality_of(pa.array(texts), weights, settings)
+    assert (scores[:61] > 0.9).all() and scores[61:].round(1).tolist() == [0.5, 0.5, 1.0, 0.5]
+
+
+def test_without_labels_quality_is_undecided(spark, odd_docs):
+    none = spark.createDataFrame([], "doc_id long, quality int")
+    assert {(r.score, r.predicted) for r in document_quality(odd_docs, none).collect()} == {(0.5, 0)}
+
+
 def test_classifiers_score_all_rows_and_learn_from_others(spark, odd_docs):
     rows = [(i, _said(i, 60) + (" you utter nitwit" if i % 2 else "") + (" %%%$$$" * 9 if i % 3 == 0 else "")) for i in range(100, 500)]  # a made-up insult and junk
     docs = odd_docs.unionByName(spark.createDataFrame(rows, DOCS))

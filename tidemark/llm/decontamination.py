@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.llm.tables import put_back, set_aside
 from tidemark.sources.workspace import scratch_root
 
 WINDOW_WORDS = 10
@@ -246,8 +247,7 @@ def remove_benchmark(docs: DataFrame, items: DataFrame, max_words: int = WINDOW_
     spans are left out.  Documents without such a span stay as they are; where
     there is an ``n_chars`` column it is brought up to date.
     """
-    matched = match_benchmark(docs, items, max_words)
-    names = docs.columns
+    matched = match_benchmark(set_aside(docs), items, max_words)
     hit = F.aggregate("hit_spans", F.lit(0), lambda total, s: total + s.end - s.begin)
     clean = matched.where(hit <= F.col("n_words") * max_coverage)
 
@@ -255,10 +255,10 @@ def remove_benchmark(docs: DataFrame, items: DataFrame, max_words: int = WINDOW_
         for batch in batches:
             pairs = zip(batch.column("text"), batch.column("hit_spans"), strict=True)
             texts = pa.array([_cut(t.as_py(), s.as_py()) if len(s) else t.as_py() for t, s in pairs], pa.string())
-            yield pa.RecordBatch.from_arrays([texts if n == "text" else batch.column(n) for n in names], names)
+            yield pa.RecordBatch.from_arrays([batch.column("others"), texts], ["others", "text"])
 
-    cleaned = clean.mapInArrow(cut, docs.schema)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
+    cleaned = clean.select("others", "text", "hit_spans").mapInArrow(cut, StructType([matched.schema["others"], matched.schema["text"]]))
+    return put_back(cleaned, docs)
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -244,6 +244,6 @@ def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
     their class and stay, exact repeats once.
     """
     classes = near_copy_classes(docs.select("doc_id", "text"))
-    kept = classes.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    found = docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    kept = classes.where("doc_id = component_id").select("doc_id").distinct()
+    found = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return found.unionByName(docs.where("doc_id is null").dropDuplicates())

@@ -2,9 +2,12 @@ r"""Finds personal data: by pattern, and by the wording that surrounds what the
 
 Emails, IP addresses, card and phone numbers are found by pattern.  They seed
 a graph of contexts (the word before) and the emails and number-bearing strings
-seen in them.  A context is as reliable as the strings it is seen with, and a string
-as reliable as its contexts; after a few rounds, strings that the patterns
-missed but that stand in reliable contexts are found as ``identifier``.
+seen in them, and so do secrets: long strings given to a name like ``token``.
+A context is as reliable as the strings it is seen with, and a string as
+reliable as its contexts.  Numbers that only look like a card, an address or a
+phone number speak against their contexts.  After a few rounds, secrets and the
+strings that the patterns missed but that stand in reliable contexts are found
+as ``identifier``.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.expressions import let
+from tidemark.llm.tables import put_back, set_aside
 from tidemark.sources.workspace import scratch_root
 
 # Possessive quantifiers and the looks behind leave the matches as they are and
@@ -31,6 +35,10 @@ KINDS = (*_PATTERNS, "identifier")
 # Strings with an email count even without a digit, so that all the patterns' matches are seeds.
 _WITH_EMAIL = r"(?<!\S)\S*?[A-Za-z0-9._%+-]@[A-Za-z0-9-]++\.[A-Za-z0-9-]\S*+"
 _CANDIDATE = rf"{_PATTERNS['phone']}|{_PATTERNS['card']}|(?<!\S)[^\s0-9]*+[0-9]\S*+|{_WITH_EMAIL}"
+# In lower case, over a string and its context: a long value with a digit, given to a name that secrets have.
+_SECRET = r"""(?:^|[^a-z])(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s*(?:=|:)\s*["']?(?=[^0-9]*[0-9])[a-z0-9+/_.~-]{16,}"""
+#: A context is looked for in so many characters before a string; of a longer word it has the end.
+_CONTEXT_CHARS = 80
 _SPANS = "array<struct<start:int,rank:int,end:int>>"
 
 
@@ -109,6 +117,14 @@ def _has_entity(text: Column, kind: str) -> Column:
     return F.exists(F.regexp_extract_all(text, F.lit(_PATTERNS[kind]), F.lit(0)), lambda m: _is_valid(kind, m))
 
 
+def _word_before(text: Column) -> Column:
+    """The last word in lower case, and the one before it too if the last has no letter or digit (``token =``)."""
+    tail = F.lower(F.regexp_replace(F.right(text, F.lit(_CONTEXT_CHARS)), r"\s+$", ""))
+    return let(F.split(tail, r"\s+"), lambda words: F.array_join(
+        F.slice(words, -F.least(F.size(words), F.when(F.element_at(words, -1).rlike(r"[\p{L}\p{N}]"), 1).otherwise(2)), 2), " "
+    ))
+
+
 def _pattern_spans(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: row, doc_id, text_key, the patterns' spans, and candidates with their contexts."""
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -120,10 +136,9 @@ def _pattern_spans(docs: DataFrame) -> DataFrame:
         spans.append(F.when(F.size(kind) > 0, _valid_spans(kind, rank)).otherwise(none))
     rows = rows.select("doc_id", "text", "text_key", F.array_sort(F.concat(*spans)).alias("spans"))
     rows = _with_matches(rows, "near", _CANDIDATE)
-    last_word = lambda text: F.lower(F.element_at(F.split(F.regexp_replace(F.right(text, F.lit(80)), r"\s+$", ""), r"\s+"), -1))
     # An email without a digit is also the context of what follows it.
     before = F.concat(F.array(F.lit("")), F.transform("near", lambda m: F.when(m.rlike("[0-9]"), "").otherwise(m)))
-    contexts = F.transform(F.zip_with(F.slice(before, 1, F.size("near")), F.slice("near_between", 1, F.size("near")), lambda b, t: F.concat(b, t)), last_word)
+    contexts = F.transform(F.zip_with(F.slice(before, 1, F.size("near")), F.slice("near_between", 1, F.size("near")), lambda b, t: F.concat(b, t)), _word_before)
     values = F.zip_with("near", "near_starts", lambda m, start: F.struct(m.alias("value"), start.alias("start")))
     candidates = F.zip_with(contexts, values, lambda c, v: F.struct(c.alias("context"), v["value"].alias("value"), v["start"].alias("start")))
     return rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_key", "spans", F.when(F.size("near") > 0, candidates).alias("candidates"))
@@ -131,22 +146,28 @@ def _pattern_spans(docs: DataFrame) -> DataFrame:
 
 def _discover(rows: DataFrame, settings: ContextSettings) -> DataFrame:
     """(row, found) with the spans of identifiers that reliable contexts reveal."""
-    seen = rows.select("row", F.explode("candidates").alias("c")).select("row", "c.*").where("context <> ''")
+    seen = rows.select("row", F.explode("candidates").alias("c")).select("row", "c.*")
     value = F.col("value")
-    known = reduce(operator.or_, [_has_entity(value, kind) for kind in _PATTERNS])
-    links = seen.groupBy("context", "value").agg(F.lit(1).alias("one")).select("context", "value", known.alias("known")).checkpoint()
+    secret = F.lower(F.concat_ws(" ", "context", "value")).rlike(_SECRET)
+    known = secret | reduce(operator.or_, [_has_entity(value, kind) for kind in _PATTERNS])
+    rejected = reduce(operator.or_, [value.rlike(pattern) for pattern in _PATTERNS.values()])
+    links = seen.groupBy("context", "value").agg(F.lit(1).alias("one"))
+    links = links.select("context", "value", secret.alias("secret"), known.alias("known"), (~known & rejected).alias("rejected")).where("context <> '' or secret").checkpoint()
     scored = links.withColumn("score", F.col("known").cast("double"))
     for _ in range(settings.rounds):
         contexts = scored.groupBy("context").agg(F.avg("score").alias("context_score"), F.count_if("known").alias("support"))
         reliable = links.join(contexts, "context")
-        values = reliable.where("not known").groupBy("value").agg(F.avg("context_score").alias("value_score"))
-        scored = reliable.join(values, "value", "left").withColumn("score", F.when(F.col("known"), 1.0).otherwise(F.col("value_score"))).checkpoint()
-        scored = scored.select("context", "value", "known", "score", "context_score", "support")
-    good = scored.where(
-        ~F.col("known") & (F.least("score", "context_score") >= settings.reliability) & (F.col("support") >= settings.support)
+        values = reliable.where("not known and not rejected").groupBy("value").agg(F.avg("context_score").alias("value_score"))
+        scored = reliable.join(values, "value", "left").withColumn("score", F.when(F.col("known"), 1.0).when(F.col("rejected"), 0.0).otherwise(F.col("value_score"))).checkpoint()
+        scored = scored.select("context", "value", "secret", "known", "rejected", "score", "context_score", "support")
+    good = scored.where(F.col("secret") | ~F.col("known") & ~F.col("rejected")
+        & (F.least("score", "context_score") >= settings.reliability) & (F.col("support") >= settings.support)
         & (F.length("value") >= settings.identifier_chars) & (F.length(_digits(value)) >= settings.identifier_digits)
     ).select("context", "value")
-    span = F.struct("start", F.lit(len(_PATTERNS)).alias("rank"), (F.col("start") + F.length("value")).cast("int").alias("end"))
+    # Quotes and other marks around the string are not part of it.
+    begin = F.col("start") + F.length("value") - F.length(F.regexp_replace("value", r"^[^\p{L}\p{N}]+", ""))
+    end = F.col("start") + F.length(F.regexp_replace("value", r"[^\p{L}\p{N}]++$", ""))
+    span = F.struct(begin.cast("int").alias("start"), F.lit(len(_PATTERNS)).alias("rank"), end.cast("int").alias("end"))
     return seen.join(good, ["context", "value"]).groupBy("row").agg(F.collect_list(span).alias("found"))
 
 
@@ -172,7 +193,7 @@ def redact_personal_data(docs: DataFrame, settings: ContextSettings = ContextSet
     """
     found = find_personal_data(docs, settings).where(F.size("all_spans") > 0)
     found = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.first("all_spans").alias("_spans"))
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
+    joined = set_aside(docs).join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
     merged = F.aggregate("_spans", F.array().cast(_SPANS), lambda done, s: F.when(
         s.start < F.coalesce(F.try_element_at(done, F.lit(-1)).end, F.lit(0)),
         F.array_append(F.slice(done, 1, F.size(done) - 1), F.struct(
@@ -189,10 +210,7 @@ def redact_personal_data(docs: DataFrame, settings: ContextSettings = ContextSet
     ))
     rest = F.substring(F.col("text"), F.element_at("_merged", -1).end + 1, F.length("text"))
     text = F.when(F.col("_merged").isNull(), F.col("text")).otherwise(F.concat(F.array_join(pieces, ""), rest))
-    clean = joined.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.col("_merged").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return clean.select(docs.columns)
+    return put_back(joined.withColumn("text", text), docs)
 
 
 def personal_data_digests(docs: DataFrame) -> DataFrame:

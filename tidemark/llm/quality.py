@@ -32,6 +32,8 @@ class QualitySettings:
     #: Half a chunk; two neighbouring halves make one.
     half_chunk: int = 128
     epochs: int = 10
+    #: Steps of learning at least, however few documents are labelled.
+    steps: int = 600
     batch: int = 32
     rate: float = 0.01
     threshold: float = 0.7
@@ -55,13 +57,21 @@ def _halves(lengths: np.ndarray, half: int) -> tuple[np.ndarray, np.ndarray]:
     return counts, np.concatenate(([0], np.cumsum(counts)))
 
 
-def _padded(data: np.ndarray, bounds: np.ndarray, half: int) -> tuple[np.ndarray, np.ndarray]:
-    """Texts laid out in whole half chunks (rows), filled up with zero bytes."""
+def _padded(data: np.ndarray, bounds: np.ndarray, half: int, filter_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Texts laid out in whole half chunks (rows), filled up with zero bytes.
+
+    Each row goes on with the first bytes of the text's next half, so that a
+    filter can start at every byte.
+    """
     lengths = np.diff(bounds)
     counts, first = _halves(lengths, half)
     laid = np.zeros(int(first[-1]) * half, dtype=np.uint8)
     laid[np.arange(len(data)) + np.repeat(first[:-1] * half - bounds[:-1], lengths)] = data
-    return laid.reshape(-1, half), first
+    rows = laid.reshape(-1, half)
+    after = np.zeros((len(rows), filter_bytes - 1), dtype=np.uint8)
+    after[:-1] = rows[1:, : filter_bytes - 1]
+    after[first[1:] - 1] = 0
+    return np.hstack([rows, after]), first
 
 
 def _responses(rows: np.ndarray, filters: np.ndarray) -> np.ndarray:
@@ -103,16 +113,24 @@ def _gradients(weights: Weights, rows: np.ndarray, first: np.ndarray, labels: np
 
 
 def fit_quality(texts: list[str], labels: np.ndarray, settings: QualitySettings = QualitySettings()) -> Weights:
-    """Fit the network by Adam; both labels weigh as much as they are frequent."""
+    """Fit the network by Adam; both labels weigh as much as they are frequent.
+
+    Small samples are gone through more often, so that they get ``steps`` steps
+    too.  Without texts of both labels every text scores 0.5.
+    """
     weights, order = _start(settings), np.random.default_rng(5)
+    if len(np.unique(labels)) < 2:
+        weights["out"][:] = 0
+        return weights
+    epochs = max(settings.epochs, -(-settings.steps * settings.batch // len(texts)))
     mean, square = ({n: np.zeros_like(w) for n, w in weights.items()} for _ in range(2))
     step = 0
-    for epoch in range(settings.epochs if len(texts) else 0):
-        rate = settings.rate * (1 - epoch / settings.epochs)
+    for epoch in range(epochs):
+        rate = settings.rate * (1 - epoch / epochs)
         shuffled = order.permutation(len(texts))
         for at in range(0, len(texts), settings.batch):
             chosen = shuffled[at : at + settings.batch]
-            rows, first = _padded(*text_bytes(pa.array([texts[i] for i in chosen])), settings.half_chunk)
+            rows, first = _padded(*text_bytes(pa.array([texts[i] for i in chosen])), settings.half_chunk, settings.filter_bytes)
             step += 1
             for name, slope in _gradients(weights, rows, first, labels[chosen]).items():
                 mean[name] = 0.9 * mean[name] + 0.1 * slope
@@ -126,7 +144,7 @@ def quality_of(column: pa.Array, weights: Weights, settings: QualitySettings = Q
     if not len(column):
         return np.zeros(0)
     data, bounds = text_bytes(column)
-    rows, first = _padded(data, bounds, settings.half_chunk)
+    rows, first = _padded(data, bounds, settings.half_chunk, settings.filter_bytes)
     pooled = np.concatenate([_responses(rows[at : at + at_once], weights["filters"]).max(1) for at in range(0, len(rows), at_once)])
     return _forward(weights, pooled, first)[0]
 

@@ -21,15 +21,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: d
 
     Held-out documents, missing labels and texts above ``max_chars`` are left
     out, so the sample's size is bounded by the parameters.  Documents are
-    chosen by a hash of their id: the same tables give the same sample.
+    chosen by a hash of their id: the same tables give the same sample.  An id
+    counts once; of its texts and labels the least ones are taken.
     """
     labels = labels.select(F.col("doc_id").alias("labelled_id"), F.col(label).cast("int").alias("label"))
-    known = labels.where(~is_held_out(F.col("labelled_id")))
+    known = labels.where(~is_held_out(F.col("labelled_id"))).groupBy("labelled_id").agg(F.min("label").alias("label"))
     order = F.xxhash64("labelled_id")
     chosen = None
     for value, most in per_class.items():
         part = known.where(F.col("label") == value).orderBy(order, "labelled_id").limit(most)
         chosen = part if chosen is None else chosen.unionAll(part)
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull() & (F.length("text") <= max_chars))
-    found = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("doc_id", "text", "label").toPandas()
-    return found.sort_values(["doc_id", "text"], ignore_index=True)[["text", "label"]]
+    found = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return found.toPandas().sort_values("doc_id", ignore_index=True)[["text", "label"]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.sources.workspace import new_run_dir
 
@@ -12,3 +13,16 @@ def saved(frame: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(frame.sparkSession, label)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all columns but the text in one column ``others``, where no name can clash with a working column."""
+    return docs.select(F.struct(*[docs[f"`{n}`"] for n in docs.columns if n != "text"]).alias("others"), "doc_id", "text")
+
+
+def put_back(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows that ``set_aside`` made and whose text was changed; ``n_chars`` follows the text."""
+    columns = {n: F.col("others").getField(n) for n in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        columns["n_chars"] = F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), columns["n_chars"])
+    return changed.select(*[column.alias(n) for n, column in columns.items()])
