@@ -31,8 +31,9 @@ class ToxicitySettings:
     max_chars: int = 20_000
     #: Toxic documents that must share a piece of wording before it counts.
     shared_by: int = 4
-    toxic_bytes: int = 4000
     ordinary_bytes: int = 6000
+    #: Pieces of 256 bytes that the ordinary dictionary is trained on, spread evenly over the sampled texts.
+    ordinary_pieces: int = 20_000
     window: int = 64
     step: int = 48
     threshold: float = 0.3
@@ -80,18 +81,20 @@ def _toxic_wording(toxic: list[bytes], ordinary: list[bytes], shared_by: int) ->
     return found
 
 
-def _ordinary_dictionary(texts: list[bytes], size: int) -> bytes:
+def _ordinary_dictionary(texts: list[bytes], size: int, most: int) -> bytes:
     pieces = [t[i : i + 256] for t in texts for i in range(0, len(t), 256)]
+    pieces = pieces[:: -(-len(pieces) // most) or 1]
     try:
-        return zstandard.train_dictionary(size, pieces[:20_000], k=64, d=8).as_bytes()[-size:]
+        return zstandard.train_dictionary(size, pieces, k=64, d=8).as_bytes()[-size:]
     except zstandard.ZstdError:  # too few texts to train on
         return b"".join(pieces)[:size]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    # Matches of at least the gram length only: shorter ones are chance.
+    # Matches of at least the gram length only: shorter ones are chance.  The whole dictionary is within reach.
+    reach = max(14, len(content).bit_length())
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        5, window_log=14, hash_log=14, chain_log=14, min_match=GRAM_BYTES, strategy=zstandard.STRATEGY_GREEDY,
+        5, window_log=reach, hash_log=reach, chain_log=reach, min_match=GRAM_BYTES, strategy=zstandard.STRATEGY_GREEDY,
         write_content_size=0, write_checksum=0, write_dict_id=0,
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -146,9 +149,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
         return ToxicityModel(b"\0" * 8, b"\0" * 8, (-4.0, 0.0, 0.0), settings.window, settings.step)
     wording = b""
     for piece, n in sorted(_toxic_wording(bad, good, settings.shared_by).items(), key=lambda x: (-x[1], x[0])):
-        if n >= 2 and piece not in wording and len(wording) + len(piece) < settings.toxic_bytes:
+        if n >= 2 and piece not in wording:
             wording = piece + b"\0" + wording
-    common = _ordinary_dictionary(good, settings.ordinary_bytes)
+    common = _ordinary_dictionary(good, settings.ordinary_bytes, settings.ordinary_pieces)
     filler = bytes(np.random.default_rng(7).integers(1, 8, len(wording), dtype=np.uint8))
     model = ToxicityModel(wording + common, filler + common, (0.0, 0.0, 0.0), settings.window, settings.step)
     rest = [t for t, use in zip(texts, learn, strict=True) if not use]
