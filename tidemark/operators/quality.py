@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.functions.instants import utc_date
+
 
 def validate_schemas(spark: SparkSession, schemas: Mapping[str, tuple[StructType, StructType]]) -> DataFrame:
     """Declared against delivered columns and types, one row per (table, column) on either side.
@@ -114,3 +116,24 @@ def restatement_totals(df: DataFrame, keys: Sequence[str], measure: str, version
         out = out.select("report_date", F.col("first_total").cast(money), F.col("current_total").cast(money))
     return out.withColumn("change", (F.col("current_total") - F.col("first_total")).cast(money) if money else
                           F.col("current_total") - F.col("first_total"))
+
+
+def settling_totals(df: DataFrame, keys: Sequence[str], measure: str, version_col: str = "loaded_at") -> DataFrame:
+    """How each report date's total changed with every UTC day on which rows of it were delivered.
+
+    Each delivered version adds what it changes of its key's value, so one sort
+    per natural key gives the change of every day, and running sums over the
+    few days of a report date give the totals.  Repeats change nothing but
+    their day counts.  ``df`` has ``report_date`` as a date and ``measure`` of
+    at most 28 digits, 9 of them decimal; NULL counts as 0.
+    """
+    value = F.coalesce(F.col(measure), F.lit(0)).cast("decimal(28,9)")
+    versions = df.groupBy("report_date", *[k for k in keys if k != "report_date"], version_col).agg(F.max(value).alias("value"))
+    earlier = F.lag("value", 1).over(Window.partitionBy("report_date", *[k for k in keys if k != "report_date"]).orderBy(version_col))
+    changed = versions.select(
+        "report_date", utc_date(F.col(version_col)).alias("delivered_on"),
+        (F.col("value") - F.coalesce(earlier, F.lit(0).cast("decimal(28,9)"))).alias("change"),
+    )
+    days = changed.groupBy("report_date", "delivered_on").agg(F.sum("change").cast("decimal(38,9)").alias("change"))
+    total = F.sum("change").over(Window.partitionBy("report_date").orderBy("delivered_on")).cast("decimal(38,9)")
+    return days.select("report_date", "delivered_on", F.date_diff("delivered_on", "report_date").alias("days_after"), total.alias("total"), "change")

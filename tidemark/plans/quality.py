@@ -82,6 +82,22 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return e.select(F.lit("engagement").alias("source"), "*").unionByName(c.select(F.lit("conversion").alias("source"), "*"))
 
 
+def settling_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and revenue of each report date after every later delivery, to tell when figures are final."""
+    t = SourceTables(spark, data_dir)
+    product = t.product.withColumns({
+        "date_text": F.col("report_date"), "report_date": cast_date_lenient(F.col("report_date")), "revenue": cast_decimal_safe(F.col("revenue")),
+    }).where("report_date is not null")
+    product_key = ["date_text", *[k for k in PRODUCT.natural_key if k != "report_date"]]
+    feeds = {
+        "engagement": (t.engagement, ENGAGEMENT.natural_key, "spend"),
+        "conversion": (t.conversion, CONVERSION.natural_key, "revenue"),
+        "product": (product, product_key, "revenue"),
+    }
+    frames = [quality.settling_totals(*feed).select(F.lit(name).alias("source"), "*") for name, feed in feeds.items()]
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines delivering engagement or conversions that never appear in campaign metadata."""
     t = SourceTables(spark, data_dir)
