@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,9 @@ from tidemark.llm.packing import PackingSettings, pack_documents, pack_lengths
 from tidemark.llm.personal_data import personal_data_digests, redact_personal_data
 from tidemark.llm.quality import QualitySettings, document_quality, fit_quality, quality_of
 from tidemark.llm.samples import labelled_sample
-from tidemark.llm.toxicity import document_toxicity
+from tidemark.llm.toxicity import ToxicityModel, _text_scores, document_toxicity
 from tidemark.llm.urls import UrlRule, judge_urls, page_links
+from tidemark.llm.words import hash_shingles, text_parts
 
 DOCS = "doc_id long, text string"
 WORDS = "the of and river stone light paper cloud green seven market winter".split()
@@ -288,6 +290,17 @@ def test_near_copies_equal_comparing_all_pairs(spark, odd_docs):
     assert sorted(i for i in kept if i) == [1, 2, 3, 4, 5, 6, *sorted(set(root.values()))] and kept.count(None) == 2
 
 
+def test_texts_of_a_batch_are_worked_on_in_little_memory():
+    column = pa.array([" ".join(f"w{i * k % 9973}" for i in range(1000)) for k in range(1, 6001)])
+    model = ToxicityModel(b"w1 w2 w3 w4 w5", b"other words", (0.0, 0.0, 0.0), 4096, 4096)
+    for work in (lambda: [len(sets) for _, part in text_parts(column) for sets in [hash_shingles(part)]], lambda: _text_scores(model, column)):
+        tracemalloc.start()
+        work()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < column.nbytes
+
+
 def test_components_and_passed_on_blocks(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (51, 50), (60, 60), (None, 1)], "a long, b long")
     assert {tuple(r) for r in connected_components(links, "a", "b").collect()} == {(i, 1) for i in range(1, 41)} | {(50, 50), (51, 50)}

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidemark.llm.samples import is_held_out, labelled_sample
+from tidemark.llm.words import text_parts
 
 GRAM_BYTES = 5
 
@@ -159,6 +160,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     return ToxicityModel(model.toxic, model.ordinary, weights, settings.window, settings.step)
 
 
+def _text_scores(model: ToxicityModel, column: pa.Array) -> np.ndarray:
+    """Each text's toxicity; only a few texts at a time are held as Python strings."""
+    scores = np.zeros(len(column))
+    for at, part in text_parts(column):
+        scores[at : at + len(part)] = _probability(model.weights, _savings(model, [_lower(t or "") for t in part.to_pylist()]))
+    return scores
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
     """Add each text's toxicity from 0 to 1 in ``column``; other columns stay as they are.
 
@@ -170,8 +179,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicit
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_lower(t or "") for t in batch.column("text").to_pylist()]
-            scores = pa.array(_probability(shared.value.weights, _savings(shared.value, texts)), pa.float64())
+            scores = pa.array(_text_scores(shared.value, batch.column("text")), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, column])
 
     return kept.mapInArrow(score, StructType([*kept.schema.fields, StructField(column, DoubleType())]))

@@ -39,7 +39,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def text_parts(column: pa.Array, most_bytes: int = 1 << 22) -> Iterator[tuple[int, pa.Array]]:
+def text_parts(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
     """(first row, rows) for consecutive parts of a text column, of at most ``most_bytes`` or one text each.
 
     Work on one part at a time is bounded in memory however long the texts are.
