@@ -16,7 +16,7 @@ from tidemark.llm.components import connected_components
 from tidemark.llm.decontamination import benchmark_hits, build_automaton, find_windows, remove_benchmark
 from tidemark.llm.fingerprints import containment, likeness, merge_sketches, sketch
 from tidemark.llm.language_model import HiddenMarkovModel, LanguageModelSettings, log_likelihoods, score_texts
-from tidemark.llm.near_copies import keep_one_of_each_class, near_copy_classes
+from tidemark.llm.near_copies import _neighbours, keep_one_of_each_class, near_copy_classes
 from tidemark.llm.packing import PackingSettings, pack_documents, pack_lengths
 from tidemark.llm.personal_data import personal_data_digests, redact_personal_data
 from tidemark.llm.quality import QualitySettings, document_quality, fit_quality, quality_of
@@ -290,6 +290,14 @@ def test_near_copies_equal_comparing_all_pairs(spark, odd_docs):
     assert sorted(i for i in kept if i) == [1, 2, 3, 4, 5, 6, *sorted(set(root.values()))] and kept.count(None) == 2
 
 
+def test_few_pairs_are_made_of_a_large_group_of_similar_sets(spark):
+    sets = [(token, bytes([n]), 100, [n, 0]) for token in (1, 2) for n in range(200)]
+    unlike = [(1, b"other", 100, [-1, -1])]  # its marks rule it out
+    pairs = _neighbours(spark.createDataFrame(sets + unlike, "token long, set_key binary, n_shingles long, marks array<long>")).collect()
+    assert 200 < len(pairs) <= 3 * len(sets)
+    assert not any(b"other" in (bytes(p.a), bytes(p.b)) for p in pairs)
+
+
 def test_texts_of_a_batch_are_worked_on_in_little_memory():
     column = pa.array([" ".join(f"w{i * k % 9973}" for i in range(1000)) for k in range(1, 6001)])
     model = ToxicityModel(b"w1 w2 w3 w4 w5", b"other words", (0.0, 0.0, 0.0), 4096, 4096)

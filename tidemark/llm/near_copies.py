@@ -135,15 +135,11 @@ def _alike_in_size(a: Column, b: Column) -> Column:
     return (a * 100 >= b * LINK_PERCENT) & (b * 100 >= a * LINK_PERCENT)
 
 
-def _may_link() -> Column:
-    """False only if the sizes or the marks of a and b rule the similarity out."""
-    apart = F.aggregate(F.zip_with("a_marks", "b_marks", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
-    near = apart * (100 + LINK_PERCENT) <= (F.col("a_n") + F.col("b_n")) * (100 - LINK_PERCENT)
-    return _alike_in_size(F.col("a_n"), F.col("b_n")) & ((F.size("a_marks") != F.size("b_marks")) | near)
-
-
-def _described(sets: DataFrame, side: str, *more: str | Column) -> DataFrame:
-    return sets.select(*more, F.col("set_key").alias(side), F.col("n_shingles").alias(f"{side}_n"), F.col("marks").alias(f"{side}_marks"))
+def _may_link(a_n: Column, a_marks: Column, b_n: Column, b_marks: Column) -> Column:
+    """False only if the sizes or the marks of two sets rule the similarity out."""
+    apart = F.aggregate(F.zip_with(a_marks, b_marks, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    near = apart * (100 + LINK_PERCENT) <= (a_n + b_n) * (100 - LINK_PERCENT)
+    return _alike_in_size(a_n, b_n) & ((F.size(a_marks) != F.size(b_marks)) | near)
 
 
 def _shared_tokens(tokens: DataFrame) -> DataFrame:
@@ -167,15 +163,18 @@ def _telling_tokens(listed: DataFrame) -> DataFrame:
 
 
 def _neighbours(entries: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets that are near each other under a shared shingle.
+    """Pairs (a, b) of sets that are near each other under a shared shingle and may be alike.
 
     Each shingle has a mixed order of its own, so a set that many others
-    resemble meets different ones of them under each of its shingles.
+    resemble meets different ones of them under each of its shingles.  Marks
+    are compared in place, so only the few pairs kept of each set are rows.
     """
     order = Window.partitionBy("token").orderBy(F.xxhash64("token", "set_key"), "set_key")
-    pairs = entries.select("set_key", F.array(*[F.lag("set_key", k).over(order) for k in range(1, _NEIGHBOURS + 1)]).alias("before"))
-    pairs = pairs.select("set_key", F.explode("before").alias("before"))
-    return pairs.select(F.least("set_key", "before").alias("a"), F.greatest("set_key", "before").alias("b")).where("a <> b").distinct()
+    own = F.struct("set_key", "n_shingles", "marks")
+    met = entries.select("set_key", "n_shingles", "marks", F.array(*[F.lag(own, k).over(order) for k in range(1, _NEIGHBOURS + 1)]).alias("before"))
+    alike = F.filter("before", lambda s: s.isNotNull() & (s.set_key != F.col("set_key")) & _may_link(F.col("n_shingles"), F.col("marks"), s.n_shingles, s.marks))
+    pairs = met.select("set_key", F.explode(F.slice(F.transform(alike, lambda s: s.set_key), 1, _FIRST_PAIRS)).alias("before"))
+    return pairs.select(F.least("set_key", "before").alias("a"), F.greatest("set_key", "before").alias("b")).distinct()
 
 
 def _few_of_each(pairs: DataFrame) -> DataFrame:
@@ -215,17 +214,18 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     ), "near-copy-distinct")
     larger = sets.groupBy("group_id").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low <> high")
     groupings = shared.unionAll(larger.select(F.col("group_id").alias("token"), "group_id"))
-    entries = saved(groupings.join(sets.drop("marks"), "group_id").select("token", "set_key", "n_shingles"), "near-copy-candidates")
+    entries = saved(groupings.join(sets, "group_id").select("token", "set_key", "n_shingles", "marks"), "near-copy-candidates")
 
-    chained = _neighbours(entries).join(_described(sets, "a"), "a").join(_described(sets, "b"), "b").where(_may_link()).select("a", "b")
-    chained = _few_of_each(chained)
+    chained = _few_of_each(_neighbours(entries))
     links = saved(_links(docs, saved(chained, "near-copy-pairs")), "near-copy-links")
-    rest = _between_classes(entries, connected_components(links, "a", "b")).select("token", "component", "set_key").join(sets.drop("group_id"), "set_key")
+    rest = _between_classes(entries, connected_components(links, "a", "b"))
     rest = rest.withColumn("tokens", F.collect_set("token").over(Window.partitionBy("set_key")))
-    a, b = (_described(rest, side, "token", F.col("component").alias(f"{side}_class"), F.col("tokens").alias(f"{side}_tokens")) for side in ("a", "b"))
+    names = {"set_key": "", "n_shingles": "_n", "marks": "_marks", "component": "_class", "tokens": "_tokens"}
+    a, b = (rest.select("token", *[F.col(c).alias(side + end) for c, end in names.items()]) for side in ("a", "b"))
     # A pair counts under the first of its tokens.
+    may_link = _may_link(*map(F.col, ("a_n", "a_marks", "b_n", "b_marks")))
     first = F.array_min(F.array_intersect("a_tokens", "b_tokens")) == F.col("token")
-    left = a.join(b, "token").where((F.col("a") < F.col("b")) & (F.col("a_class") != F.col("b_class")) & _may_link() & first).select("a", "b")
+    left = a.join(b, "token").where((F.col("a") < F.col("b")) & (F.col("a_class") != F.col("b_class")) & may_link & first).select("a", "b")
     links = links.unionAll(_links(docs, saved(left, "near-copy-pairs")))
     classes = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
 
