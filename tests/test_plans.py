@@ -38,3 +38,7 @@ def test_current_versions_limit_before_the_shuffle(spark, sf001):
 def test_current_measures_combine_before_the_shuffle(spark, sf001):
     text = _plan(reporting.line_performance(spark, sf001))
     assert "partial_max_by" in text
+
+
+def test_campaign_rows_are_not_gathered_for_a_broadcast(spark, sf001):
+    assert "BroadcastHashJoin" not in _plan(reporting.age_performance(spark, sf001))

@@ -49,26 +49,27 @@ def _zero_sum(name: str, data_type) -> Column:
     return F.coalesce(F.sum(F.col(name)), F.lit(0)).cast(data_type).alias(name)
 
 
-def delivery_measures(engagement: DataFrame, conversion: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """Engagement and conversion measures summed per ``grain`` (union, then one aggregate)."""
+def delivery_measures(engagement: DataFrame, conversion: DataFrame, grain: Sequence[str],
+                      together: Sequence[str] = ()) -> DataFrame:
+    """Engagement and conversion measures summed per ``grain`` (union, then one aggregate).
+
+    Rows with the same ``together`` columns, if given, come out in one partition.
+    """
     grain = list(grain)
-    e = engagement.select(
-        *grain,
-        *[F.col(m).cast(MEASURE_TYPES[m]).alias(m) for m in ENGAGEMENT_MEASURES],
-        *[F.lit(None).cast(MEASURE_TYPES[m]).alias(m) for m in CONVERSION_MEASURES],
-    )
-    c = conversion.select(
-        *grain,
-        *[F.lit(None).cast(MEASURE_TYPES[m]).alias(m) for m in ENGAGEMENT_MEASURES],
-        *[F.col(m).cast(MEASURE_TYPES[m]).alias(m) for m in CONVERSION_MEASURES],
-    )
-    return e.unionByName(c).groupBy(*grain).agg(*[_zero_sum(m, MEASURE_TYPES[m]) for m in DELIVERY_MEASURES])
+    # Measures keep their narrower delivered types until they are summed: fewer bytes are moved.
+    facts = engagement.select(*grain, *ENGAGEMENT_MEASURES).unionByName(conversion.select(*grain, *CONVERSION_MEASURES), allowMissingColumns=True)
+    facts = facts.repartition(*together) if together else facts
+    return facts.groupBy(*grain).agg(*[_zero_sum(m, MEASURE_TYPES[m]) for m in DELIVERY_MEASURES])
 
 
 def attach_campaign(facts: DataFrame, campaign: DataFrame, attributes: Sequence[str] = ("campaign_id", "line_name"),
                     keys: Sequence[str] = ("report_date", "line_id")) -> DataFrame:
-    """Left-join current campaign attributes of the same date and line onto facts."""
-    meta = campaign.select(*keys, *attributes)
+    """Left-join current campaign attributes of the same date and line onto facts.
+
+    Campaign rows grow with lines and days, so they are never gathered for a
+    broadcast, which a small compressed file would otherwise suggest.
+    """
+    meta = campaign.select(*keys, *attributes).hint("merge")
     return facts.join(meta, on=list(keys), how="left")
 
 
@@ -85,11 +86,10 @@ def delivery_performance(engagement: DataFrame, conversion: DataFrame, campaign:
     return out.select(*grain, "campaign_id", "line_name", *DELIVERY_MEASURES)
 
 
-def roll_up_delivery(base: DataFrame, campaign: DataFrame, dims: Sequence[str] = ()) -> DataFrame:
-    """``delivery_performance`` from measures that are already summed per a finer grain."""
-    grain = ["report_date", "line_id", *dims]
-    totals = base.groupBy(*grain).agg(*[_zero_sum(m, MEASURE_TYPES[m]) for m in DELIVERY_MEASURES])
-    return attach_campaign(totals, campaign).select(*grain, "campaign_id", "line_name", *DELIVERY_MEASURES)
+def roll_up_delivery(base: DataFrame, dims: Sequence[str] = ()) -> DataFrame:
+    """``delivery_performance`` from measures per a finer grain that have their line's attributes of the day."""
+    grain = ["report_date", "line_id", *dims, "campaign_id", "line_name"]
+    return base.groupBy(*grain).agg(*[_zero_sum(m, MEASURE_TYPES[m]) for m in DELIVERY_MEASURES])
 
 
 def line_performance(engagement: DataFrame, conversion: DataFrame, campaign: DataFrame) -> DataFrame:

@@ -47,6 +47,7 @@ from tidemark.operators.marts import (
     CONVERSION_MEASURES,
     ENGAGEMENT_MEASURES,
     PRODUCT_FEED_TYPES,
+    attach_campaign,
     campaign_discrepancy,
     campaign_history,
     campaign_metadata,
@@ -175,10 +176,17 @@ class SharedDelivery(SourceTables):
         return self._tables.read(name)
 
     def delivery(self, start, end) -> DataFrame:
-        """Measures per date, line, age band and gender, written to the run folder by the first table that asks."""
+        """Measures per date, line, age band and gender, with campaign attributes.
+
+        The first table that asks writes them to the run folder.  A line's rows
+        of one day are written together, so each table's sums are nearly done
+        before their rows are moved.
+        """
         with self._lock:
             if (start, end) not in self._reduced:
-                base = delivery_measures(*_current_delivery(self, start, end), ("report_date", "line_id", "age_band", "gender"))
+                keys = ("report_date", "line_id")
+                measures = delivery_measures(*_current_delivery(self, start, end), (*keys, "age_band", "gender"), together=keys)
+                base = attach_campaign(measures, _window_current(self.campaign, CAMPAIGN, start, end))
                 path = new_run_dir(self.spark, "delivery")
                 base.write.parquet(path)
                 self._reduced[start, end] = self.spark.read.schema(base.schema).parquet(path)
@@ -187,10 +195,9 @@ class SharedDelivery(SourceTables):
 
 def _delivery_build(dims: Sequence[str]):
     def build(t: SourceTables, start, end) -> DataFrame:
-        campaign = _window_current(t.campaign, CAMPAIGN, start, end)
         if isinstance(t, SharedDelivery):
-            return roll_up_delivery(t.delivery(start, end), campaign, dims)
-        return delivery_performance(*_current_delivery(t, start, end), campaign, dims)
+            return roll_up_delivery(t.delivery(start, end), dims)
+        return delivery_performance(*_current_delivery(t, start, end), _window_current(t.campaign, CAMPAIGN, start, end), dims)
 
     return build
 
