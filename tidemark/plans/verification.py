@@ -29,6 +29,7 @@ from tidemark.plans.loads import (
     LINE_TABLE,
     METADATA_TABLE,
     SKU_TABLE,
+    SharedDelivery,
     Warehouse,
     run_daily_load,
 )
@@ -192,7 +193,7 @@ def verify_warehouse(spark: SparkSession, tables: SourceTables, warehouse: Wareh
     for job in DATED_JOBS.values():
         warehouse.recover(spark, job.table)
     before, after = start_dt - _dt.timedelta(days=1), report_dt + _dt.timedelta(days=1)
-    gold, found = gold_tables(spark, warehouse), None
+    gold, found, tables = gold_tables(spark, warehouse), None, SharedDelivery(tables)
     for name, job in DATED_JOBS.items():
         expected = job.table.conform(job.build(tables, before, after))
         days = checks.compare_by_day(expected, gold[name], job.table.keys, start_dt, report_dt)
