@@ -26,14 +26,8 @@ def verification_window(spark: SparkSession, as_of: _dt.date) -> DataFrame:
     )
 
 
-def _unpivot_totals(df: DataFrame, keys: Sequence[str], measures: Sequence[str], total: str) -> DataFrame:
-    long = df.select(
-        *keys,
-        F.explode(
-            F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast(VALUE).alias("v")) for m in measures])
-        ).alias("__m"),
-    ).select(*keys, "__m.measure", "__m.v")
-    return long.groupBy(*keys, "measure").agg(F.sum("v").cast(VALUE).alias(total))
+def _totals(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(*[F.sum(F.col(m).cast(VALUE)).cast(VALUE).alias(f"__{m}") for m in measures])
 
 
 def reconcile(source: DataFrame, gold: DataFrame, keys: Sequence[str], measures: Sequence[str],
@@ -42,15 +36,21 @@ def reconcile(source: DataFrame, gold: DataFrame, keys: Sequence[str], measures:
 
     Returns ``*keys, measure, source_total, gold_total, difference, status``
     with status ``OK``, ``MISMATCH``, ``MISSING_IN_GOLD`` or
-    ``MISSING_IN_SOURCE``.  Both sides are summed per key and measure (so
-    either may be at a finer grain), then joined with NULL-safe keys.
+    ``MISSING_IN_SOURCE``.  Both sides are summed per key (so either may be
+    at a finer grain), then joined with NULL-safe keys; only joined rows are
+    split into one for each measure.
     """
-    s = _unpivot_totals(source, keys, measures, "source_total").withColumn("__in_s", F.lit(True)).alias("s")
-    g = _unpivot_totals(gold, keys, measures, "gold_total").withColumn("__in_g", F.lit(True)).alias("g")
-    cond = F.col("s.measure") == F.col("g.measure")
+    s = _totals(source, keys, measures).withColumn("__in_s", F.lit(True)).alias("s")
+    g = _totals(gold, keys, measures).withColumn("__in_g", F.lit(True)).alias("g")
+    cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(f"s.{k}").eqNullSafe(F.col(f"g.{k}"))
-    j = s.join(g, cond, "full_outer")
+    each = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"s.__{m}").alias("source_total"), F.col(f"g.__{m}").alias("gold_total")) for m in measures
+    ]))
+    j = s.join(g, cond, "full_outer").select(
+        *[F.coalesce(F.col(f"s.{k}"), F.col(f"g.{k}")).alias(k) for k in keys], "__in_s", "__in_g", each.alias("__each")
+    ).select(*keys, "__in_s", "__in_g", "__each.*")
     diff = (F.col("gold_total") - F.col("source_total")).cast(VALUE)
     status = (
         F.when(F.col("__in_g").isNull(), F.lit("MISSING_IN_GOLD"))
@@ -61,8 +61,8 @@ def reconcile(source: DataFrame, gold: DataFrame, keys: Sequence[str], measures:
     gold_total = F.when(F.col("__in_g").isNotNull(), F.col("gold_total")).cast(VALUE)
     source_total = F.when(F.col("__in_s").isNotNull(), F.col("source_total")).cast(VALUE)
     return j.select(
-        *[F.coalesce(F.col(f"s.{k}"), F.col(f"g.{k}")).alias(k) for k in keys],
-        F.coalesce(F.col("s.measure"), F.col("g.measure")).alias("measure"),
+        *keys,
+        "measure",
         source_total.alias("source_total"),
         gold_total.alias("gold_total"),
         diff.alias("difference"),

@@ -13,18 +13,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _COUNT = "__key_count"
 
 
 def require_unique_keys(batch: DataFrame, keys: Sequence[str], label: str = "batch") -> DataFrame:
-    """``batch`` unchanged, failing the run lazily if any key occurs more than once."""
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    """``batch`` unchanged, failing the run lazily if any key occurs more than once.
+
+    Only the keys are moved to count them, so ``batch`` is read twice.
+    """
+    repeated = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias(_COUNT)).where(F.col(_COUNT) > 1)
     msg = F.concat(F.lit(f"repeated key in {label}: "), F.to_json(F.struct(*keys)))
-    guard = F.when(F.col(_COUNT) > 1, F.raise_error(msg))
-    return batch.withColumn(_COUNT, n).where(guard.isNull()).drop(_COUNT)
+    guard = F.when(F.col(_COUNT) > 1, F.raise_error(msg)).otherwise(F.lit(""))
+    # No row passes: there is no repeated key, or the first one ends the run.
+    none = repeated.where(guard == "").select(*keys)
+    return batch.unionByName(none, allowMissingColumns=True)
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -42,7 +47,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     """
     checked = require_unique_keys(batch, keys)
     t = target.select(*batch.columns).alias("__t")
-    b = checked.select(*keys).alias("__b")
+    b = batch.select(*keys).alias("__b")
     cond = None
     for k in keys:
         c = F.col(f"__t.{k}").eqNullSafe(F.col(f"__b.{k}"))
