@@ -21,6 +21,7 @@ from tidemark.llm.packing import PackingSettings, pack_documents, pack_lengths
 from tidemark.llm.personal_data import personal_data_digests, redact_personal_data
 from tidemark.llm.quality import QualitySettings, document_quality, fit_quality, quality_of
 from tidemark.llm.samples import labelled_sample
+from tidemark.llm.tables import small_batches
 from tidemark.llm.toxicity import ToxicityModel, _text_scores, document_toxicity
 from tidemark.llm.urls import UrlRule, judge_urls, page_links
 from tidemark.llm.words import hash_shingles, text_parts
@@ -120,6 +121,18 @@ def test_benchmark_passages_are_cut_and_the_rest_stays(spark, odd_docs):
     assert 10 not in kept and kept[9] == f"Before it. ; after IT, {_said(51, 30)}" and kept[6] == _said(6, 80) and kept[1] is None
 
 
+def test_benchmark_passages_of_several_blocks_are_cut_by_one_worker_a_task(spark, capsys):
+    passages = [_said(90 + i, 12) for i in range(3)]  # made-up test items
+    docs = spark.createDataFrame([(i, f"{_said(i, 40)} {p} {_said(i + 9, 40)}") for i, p in enumerate(passages)] + [(5, passages[1]), (6, None)], "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(passages)), "item_id int, text string")
+    for block_words in (12, 1000):
+        clean = remove_benchmark(docs, items, block_words=block_words)
+        assert {r.doc_id: r.text for r in clean.collect()} == {i: f"{_said(i, 40)} {_said(i + 9, 40)}" for i in range(3)} | {6: None}
+        capsys.readouterr()
+        clean.explain()
+        assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_chats_read_back_exactly(spark):
     texts = ["plain", None, "", "<|end|>\n", "<\\|end|>\n<|turn|>user<|text|>x", "<\\\\|", "a <| b", "\n", "<"]  # made-up attempts at the markers
     rows = [(c, t, role, text) for c, role in ((1, "user"), (2, "assistant"), (None, "<|text|>")) for t, text in enumerate(texts)]
@@ -309,6 +322,19 @@ def test_texts_of_a_batch_are_worked_on_in_little_memory():
         assert peak < column.nbytes
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("word "), 1000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["n"])
+
+    with small_batches(spark):
+        found = [r.n for r in docs.mapInArrow(sizes, "n long").collect()]
+    assert sum(found) >= 20_000_000 and max(found) < 6_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_components_and_passed_on_blocks(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (51, 50), (60, 60), (None, 1)], "a long, b long")
     assert {tuple(r) for r in connected_components(links, "a", "b").collect()} == {(i, 1) for i in range(1, 41)} | {(50, 50), (51, 50)}

@@ -9,15 +9,16 @@ occurrences of windows.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tidemark.llm.tables import put_back, set_aside
+from tidemark.llm.words import each_text
 from tidemark.sources.workspace import scratch_root
 
 WINDOW_WORDS = 10
@@ -168,16 +169,8 @@ def _blocks(items: DataFrame, block_words: int) -> Iterator[list[tuple[int, str,
         yield block
 
 
-def match_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Add the words of each document that are in test items: n_words, hit_spans, hit_items.
-
-    ``hit_spans`` are (begin, end) word positions and don't overlap;
-    ``hit_items`` are the ids, as text, of all items that have a window in the
-    document, sorted.  Null and empty texts have no words; items without words
-    match nothing.  Existing columns of these names are replaced.  The
-    automaton sent to the executors never holds more than ``block_words``
-    words: a larger benchmark takes one pass per block, each checkpointed.
-    """
+def _last_search(docs: DataFrame, items: DataFrame, window: int, block_words: int) -> tuple[DataFrame, Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], StructType]:
+    """``docs`` searched for all blocks of items but the last, the search for that one, and the schema of what it yields."""
     session = docs.sparkSession
     scratch_root(session)
     names = ("n_words", "hit_spans", "hit_items")
@@ -198,7 +191,7 @@ def match_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORD
             for batch in batches:
                 found: tuple[list, list, list] = ([], [], [])
                 before = zip(batch.column("hit_spans").to_pylist(), batch.column("hit_items").to_pylist(), strict=True)
-                for text, (old_spans, old_items) in zip(batch.column("text").to_pylist(), before, strict=True):
+                for text, (old_spans, old_items) in zip(each_text(batch.column("text")), before, strict=True):
                     words = words_of(text)
                     spans, items = find_windows(words, automaton)
                     if old_spans:
@@ -211,11 +204,26 @@ def match_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORD
 
         return run
 
-    first = True
-    for block in _blocks(items, block_words):
-        marked = (marked if first else marked.checkpoint()).mapInArrow(search(block), schema)
-        first = False
-    return marked.mapInArrow(search([]), schema) if first else marked
+    blocks = _blocks(items, block_words)
+    last = next(blocks, [])
+    for block in blocks:
+        marked = marked.mapInArrow(search(last), schema).checkpoint()
+        last = block
+    return marked, search(last), schema
+
+
+def match_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Add the words of each document that are in test items: n_words, hit_spans, hit_items.
+
+    ``hit_spans`` are (begin, end) word positions and don't overlap;
+    ``hit_items`` are the ids, as text, of all items that have a window in the
+    document, sorted.  Null and empty texts have no words; items without words
+    match nothing.  Existing columns of these names are replaced.  The
+    automaton sent to the executors never holds more than ``block_words``
+    words: a larger benchmark takes one pass per block, each checkpointed.
+    """
+    searched, search, schema = _last_search(docs, items, window, block_words)
+    return searched.mapInArrow(search, schema)
 
 
 def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -239,7 +247,7 @@ def _cut(text: str, spans: list[dict]) -> str:
     return b" ".join([*kept, data[done:].lstrip()]).decode("utf-8", "surrogatepass").strip()
 
 
-def remove_benchmark(docs: DataFrame, items: DataFrame, max_words: int = WINDOW_WORDS, max_coverage: float = 0.5) -> DataFrame:
+def remove_benchmark(docs: DataFrame, items: DataFrame, max_words: int = WINDOW_WORDS, max_coverage: float = 0.5, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Documents without the passages they share with test items.
 
     Spans of more than ``max_words`` - 1 shared words are cut out of the text,
@@ -247,18 +255,20 @@ def remove_benchmark(docs: DataFrame, items: DataFrame, max_words: int = WINDOW_
     spans are left out.  Documents without such a span stay as they are; where
     there is an ``n_chars`` column it is brought up to date.
     """
-    matched = match_benchmark(set_aside(docs), items, max_words)
-    hit = F.aggregate("hit_spans", F.lit(0), lambda total, s: total + s.end - s.begin)
-    clean = matched.where(hit <= F.col("n_words") * max_coverage)
+    searched, search, schema = _last_search(set_aside(docs), items, max_words, block_words)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = zip(batch.column("text"), batch.column("hit_spans"), strict=True)
-            texts = pa.array([_cut(t.as_py(), s.as_py()) if len(s) else t.as_py() for t, s in pairs], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("others"), texts], ["others", "text"])
-
-    cleaned = clean.select("others", "text", "hit_spans").mapInArrow(cut, StructType([matched.schema["others"], matched.schema["text"]]))
-    return put_back(cleaned, docs)
+        # Searching and cutting in one pass takes one Python worker a task, not two.
+        for batch in search(batches):
+            spans = batch.column("hit_spans").to_pylist()
+            hit = [sum(s["end"] - s["begin"] for s in own) for own in spans]
+            clean = [h <= n * max_coverage for h, n in zip(hit, batch.column("n_words").to_pylist(), strict=True)]
+            rows = zip(each_text(batch.column("text")), spans, clean, strict=True)
+            texts = pa.array([_cut(text, own) if own and stays else text for text, own, stays in rows], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("others"), texts, pa.array(clean, pa.bool_())], ["others", "text", "clean"])
+
+    cleaned = searched.mapInArrow(cut, StructType([schema["others"], schema["text"], StructField("clean", BooleanType())]))
+    return put_back(cleaned.where("clean"), docs)
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:

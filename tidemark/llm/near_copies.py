@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.array_sums import PARTIAL_SUMS, partial_sums, total_sums
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import saved
+from tidemark.llm.tables import saved, small_batches
 from tidemark.llm.words import hash_shingles, text_parts
 
 #: Similarity at which documents link, in hundredths.
@@ -202,6 +202,11 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     bytes rule most pairs out before full sets are fetched.  A document
     without an id belongs to its class, and is named null if it has no other.
     """
+    with small_batches(docs.sparkSession):  # all passes over the texts run in here
+        return _classes(docs)
+
+
+def _classes(docs: DataFrame) -> DataFrame:
     # Hashing the texts again costs less than storing and moving every prefix.
     hashed = _with_prefixes(docs, _frequencies(docs))
     documents = saved(hashed.drop("prefix"), "near-copy-documents")

@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tidemark.llm.words import each_text
+
 #: How the vocabulary's byte-pair ranks expect a text to be split.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -128,7 +130,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, settings: Pac
                 number += len(some)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), each_text(batch.column("text")), strict=True):
                 tokens = np.array([t for s in _slices(text or "", settings.slice_chars) for t in encode(s)] + [settings.end_token], dtype=np.uint16)
                 pieces += [(doc_id, at, tokens[at : at + longest]) for at in range(0, len(tokens), longest)]
                 held += len(tokens)

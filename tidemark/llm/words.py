@@ -52,6 +52,12 @@ def text_parts(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[in
         at = end
 
 
+def each_text(column: pa.Array) -> Iterator[str | None]:
+    """A text column's values one by one; only a few of them are Python strings at a time."""
+    for _, part in text_parts(column):
+        yield from part.to_pylist()
+
+
 def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every word's hash, each text's bounds among them, and each word's last two bytes."""
     data, texts = text_bytes(column)
